@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import defaults
+from cartlens.functions.columns import ts_ntz
 from cartlens.plans import features as fe
 from cartlens.plans import rfm
+from cartlens.plans import store as st
+from cartlens.session import new_run_root
+from cartlens.sources import tables as tb
 from cartlens.sources.raw import RawTables
 
 
@@ -121,3 +125,133 @@ def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rows of the RFM feature table."""
     return rfm.feature_preview(rfm_feature_table(spark, data_dir))
+
+
+# --- feature store -----------------------------------------------------------
+
+
+
+def _store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RawTables(spark, data_dir).store_loads()
+
+
+def valid_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored features current at the default cut-off, one row per customer, group and name."""
+    return st.valid_features(_store_rows(spark, data_dir), defaults.AS_OF)
+
+
+def feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version, activity and end of validity of every load of every stored feature."""
+    return st.feature_versions(_store_rows(spark, data_dir))
+
+
+def get_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current features of the example customer."""
+    return st.get_customer_features(valid_features(spark, data_dir), defaults.LOOKUP_CUSTOMER)
+
+
+def get_features_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current RFM features of the example customer."""
+    return st.get_features_by_group(valid_features(spark, data_dir), defaults.LOOKUP_CUSTOMER, "rfm")
+
+
+def get_specific_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three named current features of the example customer."""
+    return st.get_specific_features(valid_features(spark, data_dir), defaults.LOOKUP_CUSTOMER,
+                                    ["total_revenue", "rfm_segment", "churn_risk"])
+
+
+def get_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current features of every customer named in the feature requests."""
+    raw = RawTables(spark, data_dir)
+    return st.get_batch_features(st.valid_features(raw.store_loads(), defaults.AS_OF),
+                                 raw.feature_requests())
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide typed feature matrix of current stored features."""
+    return st.feature_matrix(st.current_rows(_store_rows(spark, data_dir), defaults.AS_OF))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored features as they stood at the default historical moment."""
+    return st.point_in_time_features(_store_rows(spark, data_dir), defaults.POINT_IN_TIME)
+
+
+def point_in_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide feature matrix as it stood at the default historical moment."""
+    return st.feature_matrix(st.current_rows(_store_rows(spark, data_dir), defaults.POINT_IN_TIME))
+
+
+def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows and distinct customers per feature group."""
+    return st.store_coverage(st.current_rows(_store_rows(spark, data_dir)))
+
+
+def approx_store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows and an approximate distinct-customer count per feature group."""
+    return st.approx_store_coverage(st.current_rows(_store_rows(spark, data_dir)))
+
+
+def sample_entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current features of the customer with the smallest ID."""
+    return st.sample_entity_features(st.current_rows(_store_rows(spark, data_dir)))
+
+
+def log_feature_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append one usage-log row per feature request and return the appended rows."""
+    raw = RawTables(spark, data_dir)
+    log = st.log_feature_access(raw.feature_requests(), st.current_rows(raw.store_loads()))
+    path = st.store_paths(new_run_root(spark, "log_feature_access"))["usage_log"]
+    return tb.append_with_checkpoint(log, path)
+
+
+def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every stored feature over current rows and append it to the quality table."""
+    quality = st.feature_quality(st.current_rows(_store_rows(spark, data_dir)))
+    path = st.store_paths(new_run_root(spark, "feature_quality"))["quality_metrics"]
+    stamped = quality.withColumn("check_timestamp", ts_ntz(defaults.AS_OF))
+    return tb.append_with_checkpoint(stamped, path).drop("check_timestamp")
+
+
+def serve_feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every feature request as of its request time and log each request."""
+    raw = RawTables(spark, data_dir)
+    requests = raw.feature_requests()
+    served = tb.checkpointed(st.serve_requests(requests, raw.store_loads()))
+    path = st.store_paths(new_run_root(spark, "serve_feature_requests"))["usage_log"]
+    tb.append_table(st.served_usage_log(requests, served), path)
+    return served
+
+
+def append_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the store rows without bookkeeping columns to an empty store, defaults filled."""
+    rows = _store_rows(spark, data_dir).select(
+        "customer_id", "feature_group", "feature_name", "feature_value", "feature_data_type",
+        "computation_method", "source_tables")
+    path = st.store_paths(new_run_root(spark, "append_with_defaults"))["feature_store"]
+    tb.append_with_defaults(rows, path, defaults.AS_OF, "feature_job")
+    return spark.read.parquet(path)
+
+
+def clustered_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store clustered by customer and group, and read it back."""
+    path = st.store_paths(new_run_root(spark, "clustered_store_write"))["feature_store"]
+    tb.clustered_write(_store_rows(spark, data_dir), path, ["customer_id", "feature_group"])
+    return spark.read.parquet(path)
+
+
+def load_aggregation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the six aggregation, behavioral and temporal features into an empty store."""
+    store = st.FeatureStore(spark, st.store_paths(new_run_root(spark, "load_aggregation"))["feature_store"])
+    long_rows = st.aggregation_load_rows(customer_features_table(spark, data_dir))
+    appended = store.append_load(st.prepare_load(long_rows, store.rows(), defaults.AS_OF, "feature_job"))
+    return st.load_view(appended)
+
+
+def load_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the six RFM features into an empty store."""
+    store = st.FeatureStore(spark, st.store_paths(new_run_root(spark, "load_rfm"))["feature_store"])
+    long_rows = st.rfm_load_rows(rfm_feature_table(spark, data_dir))
+    appended = store.append_load(st.prepare_load(long_rows, store.rows(), defaults.AS_OF, "feature_job"))
+    return st.load_view(appended)

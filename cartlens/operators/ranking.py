@@ -82,27 +82,46 @@ def ntile_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, Sequence[Co
     return out
 
 
-def exact_percentiles(df: DataFrame, value: str, key: str, probabilities: Sequence[float],
-                      names: Sequence[str]) -> DataFrame:
-    """One row of continuous (interpolated) percentiles of the non-NULL ``value``.
-
-    The percentile p sits at position 1 + p(n - 1) of the sorted values,
-    interpolating linearly between the two neighbours. All NULL for no values.
-    Uses the distributed ranking, so no task ever holds all values.
+def grouped_exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, key: str,
+                              probabilities: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Continuous (interpolated) percentiles of the non-NULL ``value`` per group.
+
+    Percentile p of n values sits at position 1 + p(n - 1) of the sorted
+    values, interpolating linearly between the two neighbours. The rows are
+    ranked once over (groups, value, key) with the distributed ranking, so no
+    task ever holds a whole group; each group's first rank and size come from
+    a grouped aggregate. Groups without values give no row.
     """
-    values = df.select(key, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_rank(values, [F.col("_v").asc(), F.col(key).asc()], rank_col="_r", total_col="_n")
+    groups = list(groups)
+    values = (df.select(*groups, key, F.col(value).cast("double").alias("_v"))
+              .where(F.col("_v").isNotNull()))
+    order = [F.col(g).asc() for g in groups] + [F.col("_v").asc(), F.col(key).asc()]
+    ranked = global_rank(values, order, rank_col="_r")
+    if groups:
+        sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_r").alias("_r0"))
+        ranked = ranked.join(sizes, groups)
+    else:
+        ranked = ranked.crossJoin(F.broadcast(
+            ranked.agg(F.count(F.lit(1)).alias("_n"), F.min("_r").alias("_r0"))))
+    ranked = ranked.withColumn("_i", F.col("_r") - F.col("_r0") + 1)
+    positions = [F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1) for p in probabilities]
     needed = None
-    for p in probabilities:
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
-        hit = (F.col("_r") == F.floor(pos)) | (F.col("_r") == F.ceil(pos))
+    for pos in positions:
+        hit = (F.col("_i") == F.floor(pos)) | (F.col("_i") == F.ceil(pos))
         needed = hit if needed is None else (needed | hit)
     picked = ranked.where(needed)
     aggs = []
-    for p, name in zip(probabilities, names):
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.max(F.when(F.col("_r") == F.floor(pos), F.col("_v")))
-        hi = F.max(F.when(F.col("_r") == F.ceil(pos), F.col("_v")))
+    for pos, name in zip(positions, names):
+        lo = F.max(F.when(F.col("_i") == F.floor(pos), F.col("_v")))
+        hi = F.max(F.when(F.col("_i") == F.ceil(pos), F.col("_v")))
         frac = F.max(pos - F.floor(pos))
         aggs.append((lo + frac * (hi - lo)).alias(name))
+    if groups:
+        return picked.groupBy(*groups).agg(*aggs)
     return picked.agg(*aggs)
+
+
+def exact_percentiles(df: DataFrame, value: str, key: str, probabilities: Sequence[float],
+                      names: Sequence[str]) -> DataFrame:
+    """One row of continuous percentiles of the non-NULL ``value``; NULLs for no values."""
+    return grouped_exact_percentiles(df, [], value, key, probabilities, names)
