@@ -15,7 +15,10 @@ from cartlens import defaults
 from cartlens.functions.columns import ts_ntz
 from cartlens.plans import features as fe
 from cartlens.plans import rfm
+from cartlens.plans import runs
+from cartlens.plans import scoring as sc
 from cartlens.plans import store as st
+from cartlens.plans import training as tr
 from cartlens.session import new_run_root
 from cartlens.sources import tables as tb
 from cartlens.sources.raw import RawTables
@@ -255,3 +258,198 @@ def load_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     long_rows = st.rfm_load_rows(rfm_feature_table(spark, data_dir))
     appended = store.append_load(st.prepare_load(long_rows, store.rows(), defaults.AS_OF, "feature_job"))
     return st.load_view(appended)
+
+
+# --- training data -----------------------------------------------------------
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features at the default cut-off, cut from their lineage once for reuse."""
+    return tb.checkpointed(customer_features_table(spark, data_dir))
+
+
+def high_value_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-value label from the interpolated revenue P75."""
+    return tr.high_value_label(_features(spark, data_dir))
+
+
+def customer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue tier from the interpolated P50, P75 and P90."""
+    return tr.customer_tier(_features(spark, data_dir))
+
+
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and percentage per high-value class."""
+    return tr.label_distribution(tr.high_value_label(_features(spark, data_dir)))
+
+
+def _training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    matrix = st.feature_matrix(st.current_rows(raw.store_loads(), defaults.AS_OF))
+    return tr.training_dataset(matrix, _features(spark, data_dir), defaults.AS_OF)
+
+
+def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training dataset (stored matrix, computed features, labels) and read it back."""
+    ws = runs.Workspace(new_run_root(spark, "training_dataset"))
+    return tb.snapshot_table(_training_dataset(spark, data_dir), ws.path("training", "training_dataset"))
+
+
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tb.checkpointed(tr.hash_split(tr.one_hot_encode(_training_dataset(spark, data_dir))))
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric features, 13 indicators and labels of the training dataset."""
+    return tr.one_hot_encode(_training_dataset(spark, data_dir))
+
+
+def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket and split of every customer; stores the train and test sets."""
+    split = _split(spark, data_dir)
+    ws = runs.Workspace(new_run_root(spark, "hash_split"))
+    tb.snapshot_table(tr.train_rows(split), ws.path("training", "train_set"))
+    tb.snapshot_table(tr.test_rows(split), ws.path("training", "test_set"))
+    return split.select("customer_id", "bucket", "split")
+
+
+def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the training and testing sets."""
+    return tr.split_counts(_split(spark, data_dir))
+
+
+def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train-set statistics of revenue, purchase count and recency score."""
+    return tr.feature_statistics(tr.train_rows(_split(spark, data_dir)))
+
+
+def zscore_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row scaled by train-set mean and deviation."""
+    split = _split(spark, data_dir)
+    return tr.zscore_normalize(split.select(*tr.ENCODED_COLUMNS), tr.train_rows(split))
+
+
+def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train rows as model input with the label renamed target."""
+    return tr.model_features(tr.train_rows(_split(spark, data_dir)))
+
+
+# --- scoring and evaluation --------------------------------------------------
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sc.rule_predictions(tr.test_rows(_split(spark, data_dir)), defaults.AS_OF)
+
+
+def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based class and confidence of every test customer, stored and read back."""
+    ws = runs.Workspace(new_run_root(spark, "rule_predictions"))
+    return tb.snapshot_table(_predictions(spark, data_dir), ws.path("models", "predictions"))
+
+
+def predict_struct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scalar scorer over every buying customer's RFM scores and revenue."""
+    return sc.predict_struct(rfm_feature_table(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives and negatives of the rule predictions."""
+    return sc.confusion_matrix(_predictions(spark, data_dir))
+
+
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall, F1 and specificity of the rule predictions."""
+    return sc.model_metrics(sc.confusion_matrix(_predictions(spark, data_dir)))
+
+
+def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four headline metrics as rows."""
+    return sc.metrics_summary(model_metrics(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of six features with the label on the train set."""
+    return sc.feature_importance(tr.train_rows(_split(spark, data_dir)))
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features most correlated with the label."""
+    return sc.top_features(feature_importance(spark, data_dir))
+
+
+def register_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append one registry row for the rule-based classifier and return it."""
+    split = _split(spark, data_dir)
+    train, test = tr.train_rows(split), tr.test_rows(split)
+    metrics = sc.model_metrics(sc.confusion_matrix(sc.rule_predictions(test, defaults.AS_OF)))
+    ws = runs.Workspace(new_run_root(spark, "register_model"))
+    row = runs.append_registry_row(spark, sc.registry_row(metrics, train, test, defaults.AS_OF), ws)
+    return row.select(*sc.REGISTRY_COLUMNS)
+
+
+def fit_high_value_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a logistic regression on the train set and score the test set."""
+    ws = runs.Workspace(new_run_root(spark, "fit_high_value_classifier"))
+    split = _split(spark, data_dir)
+    tb.snapshot_table(tr.train_rows(split), ws.path("training", "train_set"))
+    tb.snapshot_table(tr.test_rows(split), ws.path("training", "test_set"))
+    return runs.fit_and_register_classifier(spark, ws, defaults.AS_OF)
+
+
+# --- multi-step runs ---------------------------------------------------------
+
+_REGISTRY_RESULT = ["model_name", "model_type", "model_version", "features_used", "accuracy",
+                    "precision_score", "recall_score", "f1_score", "training_records",
+                    "testing_records", "is_production"]
+
+
+def prepare_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write typed raw tables and report rows, keys and time range per table."""
+    return runs.prepare_raw_data(spark, data_dir, runs.Workspace(new_run_root(spark, "prepare_raw_data")))
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute and store the customer feature table."""
+    raw = RawTables(spark, data_dir)
+    ws = runs.Workspace(new_run_root(spark, "customer_features"))
+    return runs.store_customer_features(spark, raw.transactions(), raw.demographics(), ws, defaults.AS_OF)
+
+
+def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute and store the RFM feature table."""
+    ws = runs.Workspace(new_run_root(spark, "rfm_features"))
+    return runs.store_rfm_features(spark, rfm_base(spark, data_dir), ws, defaults.AS_OF)
+
+
+def populate_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a new load after the delivered store history and return it."""
+    raw = RawTables(spark, data_dir)
+    ws = runs.Workspace(new_run_root(spark, "populate_feature_store"))
+    as_of = defaults.PUBLISH_AS_OF
+    features = runs.store_customer_features(spark, raw.transactions(), raw.demographics(), ws, as_of)
+    rfm_rows = runs.store_rfm_features(spark, rfm.rfm_base_from_features(features), ws, as_of)
+    store = ws.store(spark, [raw.store_loads()])
+    return runs.publish_load(spark, store, features, rfm_rows, ws, as_of)
+
+
+def build_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training dataset and its train and test sets; return each customer's split."""
+    raw = RawTables(spark, data_dir)
+    ws = runs.Workspace(new_run_root(spark, "build_training_sets"))
+    features = runs.store_customer_features(spark, raw.transactions(), raw.demographics(), ws, defaults.AS_OF)
+    store = ws.store(spark, [raw.store_loads()])
+    return runs.build_training_sets(spark, store, features, ws, defaults.AS_OF)
+
+
+def score_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the sets, score the test set with the rules and register the result."""
+    raw = RawTables(spark, data_dir)
+    ws = runs.Workspace(new_run_root(spark, "score_and_register"))
+    features = runs.store_customer_features(spark, raw.transactions(), raw.demographics(), ws, defaults.AS_OF)
+    store = ws.store(spark, [raw.store_loads()])
+    runs.build_training_sets(spark, store, features, ws, defaults.AS_OF)
+    return runs.score_and_register(spark, ws, defaults.AS_OF).select(*_REGISTRY_RESULT)
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables to a registered rule model, with a new store load, in one run."""
+    ws = runs.Workspace(new_run_root(spark, "end_to_end_run"))
+    return runs.end_to_end(spark, data_dir, ws, defaults.PUBLISH_AS_OF).select(*_REGISTRY_RESULT)

@@ -16,8 +16,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cartlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session with adaptive execution on and the web UI off."""
+                  shuffle_partitions: int | None = None, warehouse: str | None = None,
+                  checkpoints: str | None = None) -> SparkSession:
+    """Return a session with adaptive execution on and the web UI off.
+
+    ``warehouse`` and ``checkpoints`` name the shared folders for tables and
+    lineage cuts; a cluster normally sets both itself.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,6 +36,10 @@ def build_session(master: str | None = None, app_name: str = "cartlens",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if warehouse:
+        conf["spark.sql.warehouse.dir"] = warehouse
+    if checkpoints:
+        conf["spark.checkpoint.dir"] = checkpoints
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

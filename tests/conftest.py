@@ -8,9 +8,10 @@ from cartlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="cartlens-tests", shuffle_partitions=8)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartlens-test-ckpt-"))
+    scratch = tempfile.mkdtemp(prefix="cartlens-tests-")
+    session = build_session("local[8]", app_name="cartlens-tests", shuffle_partitions=8,
+                            warehouse=os.path.join(scratch, "warehouse"),
+                            checkpoints=os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
