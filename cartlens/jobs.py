@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import defaults
 from cartlens.functions.columns import ts_ntz
+from cartlens.plans import checks
 from cartlens.plans import features as fe
 from cartlens.plans import rfm
 from cartlens.plans import runs
@@ -20,8 +21,11 @@ from cartlens.plans import scoring as sc
 from cartlens.plans import store as st
 from cartlens.plans import training as tr
 from cartlens.session import new_run_root
+from cartlens.sources import generate as gen
 from cartlens.sources import tables as tb
 from cartlens.sources.raw import RawTables
+from cartlens.streaming import store_current as stream_current
+from cartlens.streaming import totals as stream_totals
 
 
 # --- customer features -------------------------------------------------------
@@ -453,3 +457,82 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to a registered rule model, with a new store load, in one run."""
     ws = runs.Workspace(new_run_root(spark, "end_to_end_run"))
     return runs.end_to_end(spark, data_dir, ws, defaults.PUBLISH_AS_OF).select(*_REGISTRY_RESULT)
+
+
+# --- scans, checks, sinks and generators -------------------------------------
+
+def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase feed as a typed 15-column transaction table, rows as stored."""
+    return RawTables(spark, data_dir).transactions()
+
+
+def scan_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shopper profiles as a typed 9-column table, rows as stored."""
+    return RawTables(spark, data_dir).demographics()
+
+
+def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalog as a typed 8-column table, rows as stored."""
+    return RawTables(spark, data_dir).products()
+
+
+def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the customer, product and transaction tables."""
+    raw = RawTables(spark, data_dir)
+    return checks.entity_counts(raw.demographics(), raw.products(), raw.transactions())
+
+
+def transaction_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase time in the feed and the days between them."""
+    return checks.transaction_date_range(RawTables(spark, data_dir).transactions())
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of declared keys and required columns in the raw and store tables."""
+    raw = RawTables(spark, data_dir)
+    return checks.constraint_violations(raw.transactions(), raw.demographics(), raw.products(),
+                                        raw.store_loads())
+
+
+def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the shopper profiles as a named table, replacing any earlier one, and read it back."""
+    path = runs.Workspace(new_run_root(spark, "snapshot_table")).path("tables", "shoppers")
+    return tb.snapshot_table(RawTables(spark, data_dir).demographics(), path)
+
+
+def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One million seeded synthetic purchases over the given catalog."""
+    return gen.generate_transactions(RawTables(spark, data_dir).products(), n=1_000_000,
+                                     customers=100_000, seed=7, as_of=defaults.AS_OF)
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM scores from sampled boundaries, for very large customer bases."""
+    return rfm.approx_rfm_scores(rfm_base(spark, data_dir))
+
+
+def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate revenue P50, P75 and P90 of buying customers."""
+    return tr.approx_revenue_percentiles(customer_features_table(spark, data_dir))
+
+
+# --- streaming ---------------------------------------------------------------
+
+def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the purchase feed into per-customer totals and return the final table."""
+    ws = runs.Workspace(new_run_root(spark, "streaming_customer_totals"))
+    query = stream_totals.start_totals(spark, data_dir, ws.path("streams", "customer_totals"),
+                                       ws.path("streams", "customer_totals_checkpoint"),
+                                       defaults.AS_OF, pattern="purchases.parquet")
+    query.awaitTermination()
+    return stream_totals.read_totals(spark, ws.path("streams", "customer_totals"), defaults.AS_OF)
+
+
+def streaming_store_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream store loads into a current-value table and return it."""
+    ws = runs.Workspace(new_run_root(spark, "streaming_store_current"))
+    query = stream_current.start_current(spark, data_dir, ws.path("streams", "store_current"),
+                                         ws.path("streams", "store_current_checkpoint"),
+                                         pattern="store_loads.parquet")
+    query.awaitTermination()
+    return stream_current.read_store_current(spark, ws.path("streams", "store_current"))

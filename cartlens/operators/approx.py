@@ -1,0 +1,119 @@
+"""Approximate quintile scores from sampled rank boundaries.
+
+Exact global ranking sorts every row. For very large populations the cut
+points can instead come from a seeded sample of bounded size: the sample is
+ranked exactly on the full sort key (metric, then customer), its quantiles
+become composite boundaries, and every row is scored by comparing itself
+with the four boundaries — a narrow pass with a broadcast of four rows.
+
+Boundaries are then snapped to tie groups with exact counts: if the exact
+cut does not fall inside the boundary's tie group, the boundary moves to the
+group's edge, so equal metric values are split only where the exact scores
+split them too, and the boundary only moves closer to the exact cut.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SAMPLE_ROWS = 200_000
+
+
+def _before(metric: Column, bound: Column, descending: bool, nulls_first: bool) -> Column:
+    """Whether ``metric`` sorts strictly before ``bound`` (NULL-aware, never NULL itself)."""
+    if descending:
+        plain = metric > bound
+    else:
+        plain = metric < bound
+    if nulls_first:
+        return (F.when(metric.isNull() & bound.isNull(), False)
+                .when(metric.isNull(), True).when(bound.isNull(), False).otherwise(plain))
+    return (F.when(metric.isNull() & bound.isNull(), False)
+            .when(metric.isNull(), False).when(bound.isNull(), True).otherwise(plain))
+
+
+def _same(metric: Column, bound: Column) -> Column:
+    return metric.eqNullSafe(bound)
+
+
+def boundary_plan(df: DataFrame, key: str, metric: str, descending: bool, nulls_first: bool,
+                  buckets: int, tag: str, seed: int = 11, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """One row holding the snapped composite boundaries of an approximate NTILE.
+
+    Columns ``{tag}_m{b}``, ``{tag}_k{b}`` and ``{tag}_d{b}`` give boundary b's
+    metric value, key and tie-group mode. Every join attaches a single row.
+    """
+    counted = df.agg(F.count(F.lit(1)).alias("n"))
+    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("n"))
+    coin = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
+    sample = (df.select(key, metric).crossJoin(F.broadcast(counted))
+              .where(coin < fraction).select(key, metric))
+    m = F.col(metric)
+    if descending:
+        first = m.desc_nulls_first() if nulls_first else m.desc_nulls_last()
+    else:
+        first = m.asc_nulls_first() if nulls_first else m.asc_nulls_last()
+    ranked = sample.withColumn("_i", F.row_number().over(Window.orderBy(first, F.col(key).asc())))
+    size = sample.agg(F.count(F.lit(1)).alias("_s"))
+    picks = []
+    for b in range(1, buckets):
+        j = F.greatest(F.lit(1), F.ceil(F.lit(b / buckets) * F.col("_s")).cast("long") + 1)
+        picks.extend([F.max(F.when(F.col("_i") == j, m)).alias(f"_m{b}"),
+                      F.max(F.when(F.col("_i") == j, F.col(key))).alias(f"_k{b}")])
+    bounds = ranked.crossJoin(F.broadcast(size)).agg(*picks)
+    # Exact size of everything before each boundary's tie group, and of the group.
+    counts = []
+    for b in range(1, buckets):
+        bm = F.col(f"_m{b}")
+        counts.extend([F.count_if(_before(m, bm, descending, nulls_first)).alias(f"_lt{b}"),
+                       F.count_if(_same(m, bm)).alias(f"_eq{b}")])
+    exact = df.select(metric).crossJoin(F.broadcast(bounds)).agg(*counts)
+    n = F.col("n")
+    q = F.floor(n / buckets)
+    r = n - q * buckets
+    cols = []
+    for b in range(1, buckets):
+        cut = F.when(F.lit(b) <= r, b * (q + 1)).otherwise(r * (q + 1) + (b - r) * q)
+        lt, eq = F.col(f"_lt{b}"), F.col(f"_eq{b}")
+        cols.extend([F.col(f"_m{b}").alias(f"{tag}_m{b}"), F.col(f"_k{b}").alias(f"{tag}_k{b}"),
+                     F.when(cut <= lt, "before").when(cut >= lt + eq, "after").otherwise("split")
+                     .alias(f"{tag}_d{b}")])
+    return bounds.crossJoin(exact).crossJoin(counted).select(*cols)
+
+
+def score_from_plan(key: str, metric: str, descending: bool, nulls_first: bool, buckets: int,
+                    tag: str) -> Column:
+    """The score of a row given the boundary columns of ``boundary_plan`` beside it."""
+    m = F.col(metric)
+    passed = F.lit(0)
+    for b in range(1, buckets):
+        bm, bk, mode = F.col(f"{tag}_m{b}"), F.col(f"{tag}_k{b}"), F.col(f"{tag}_d{b}")
+        in_group = _same(m, bm)
+        after_group = ~_before(m, bm, descending, nulls_first) & ~in_group
+        beyond = bk.isNotNull() & (after_group
+                                   | (in_group & (mode == "before"))
+                                   | (in_group & (mode == "split") & (F.col(key) >= bk)))
+        passed = passed + F.when(beyond, 1).otherwise(0)
+    return (passed + 1).cast("int")
+
+
+def approx_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, str, bool, bool]],
+                  buckets: int) -> DataFrame:
+    """Approximate NTILE scores for several (name, metric, descending, nulls_first) specs.
+
+    The input is cut from its lineage once; each spec contributes a one-row
+    boundary plan, and all scores are then computed in one narrow pass.
+    """
+    from cartlens.sources.tables import checkpointed
+    base = checkpointed(df)
+    plan = None
+    for i, (_, metric, descending, nulls_first) in enumerate(specs):
+        one = boundary_plan(base, key, metric, descending, nulls_first, buckets, f"_s{i}")
+        plan = one if plan is None else plan.crossJoin(one)
+    scored = base.crossJoin(F.broadcast(plan))
+    scores = [score_from_plan(key, metric, descending, nulls_first, buckets, f"_s{i}").alias(name)
+              for i, (name, metric, descending, nulls_first) in enumerate(specs)]
+    return scored.select(*base.columns, *scores)

@@ -134,3 +134,17 @@ def churn_distribution(features: DataFrame) -> DataFrame:
 def feature_preview(features: DataFrame, n: int = 10) -> DataFrame:
     """A handful of rows to eyeball: the first ``n`` customers by ID."""
     return features.orderBy(KEY).limit(n)
+
+
+def approx_rfm_scores(base: DataFrame, buckets: int = defaults.SCORE_BUCKETS) -> DataFrame:
+    """RFM scores from sampled rank boundaries, for populations too large to rank exactly.
+
+    A score can differ from the exact one only near a bucket boundary, and
+    then by one; base values stay exact.
+    """
+    from cartlens.operators.approx import approx_scores
+    specs = [("recency_score", "recency_days", False, False),
+             ("frequency_score", "frequency_count", True, True),
+             ("monetary_score", "monetary_value", True, True)]
+    return approx_scores(base.select(*RFM_BASE_COLUMNS), KEY, specs, buckets).select(
+        *RFM_BASE_COLUMNS, *SCORE_COLUMNS)

@@ -192,3 +192,16 @@ def model_features(train: DataFrame) -> DataFrame:
     """Train rows as model input: 25 numeric features and ``target``, no ID."""
     return train.select(*NUMERIC_FEATURES, *INDICATOR_COLUMNS,
                         F.col("is_high_value_customer").alias("target"))
+
+
+def approx_revenue_percentiles(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate P50, P75 and P90 of customer revenue (Greenwald-Khanna sketch).
+
+    ``percentile_approx`` merges fixed-size sketches, so its cost does not
+    grow with a single large group; the default accuracy keeps the rank
+    error near 1/accuracy of the count.
+    """
+    probs = [0.5, 0.75, 0.9]
+    one = features.agg(F.percentile_approx(F.col("total_revenue").cast("double"), probs, accuracy).alias("q"))
+    return one.select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("percentile"),
+                                            F.col("q").alias("revenue"))))

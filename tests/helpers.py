@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
 import os
 
@@ -52,6 +53,8 @@ def _norm(v):
         return pd.Timestamp(v).to_pydatetime()
     if isinstance(v, np.bool_):
         return bool(v)
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return _dt.datetime(v.year, v.month, v.day)
     try:
         import decimal
         if isinstance(v, decimal.Decimal):
