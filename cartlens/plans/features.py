@@ -6,9 +6,9 @@ transaction_id. All 28 purchase features then come out of ONE grouped
 aggregate per customer: partial aggregation on the map side collapses even a
 customer holding a third of all rows to one buffer per task before the shuffle.
 Small-domain distinct counts (months, weeks, categories) use per-customer sets
-that partial aggregation merges; the open-ended product names use Spark's
-single-distinct plan, which first shuffles on (customer, name) so a hot
-customer is spread over many tasks.
+that partial aggregation merges; the open-ended product names are counted by
+a separate distinct on (customer, name), which spreads a hot customer over
+many tasks, and joined back one row per customer on the same partitioning.
 
 Profiles join afterwards, one row per customer on each side, so the join has
 no hot key.
@@ -82,7 +82,6 @@ def _purchase_aggregates(purchases: DataFrame, as_of: _dt.datetime) -> DataFrame
         F.sum("quantity").cast("long").alias("total_items_purchased"),
         F.avg("quantity").alias("avg_items_per_order"),
         F.size(F.collect_set("product_category")).cast("long").alias("unique_categories_purchased"),
-        F.count_distinct("product_name").alias("unique_products_purchased"),
         F.avg("discount_percentage").alias("_disc_avg"),
         F.count_if(F.col("discount_percentage") > 0).alias("discounted_orders_count"),
         F.avg("session_duration_minutes").alias("avg_session_duration"),
@@ -95,6 +94,10 @@ def _purchase_aggregates(purchases: DataFrame, as_of: _dt.datetime) -> DataFrame
         F.min(d).alias("first_purchase_date"),
         F.max(d).alias("last_purchase_date"),
     )
+    names = (purchases.where(F.col("product_name").isNotNull()).select(KEY, "product_name").distinct()
+             .groupBy(KEY).agg(F.count(F.lit(1)).alias("_names")))
+    agg = agg.join(names, KEY, "left").withColumn(
+        "unique_products_purchased", F.coalesce(F.col("_names"), F.lit(0)).cast("long"))
     lifetime = calendar_days("first_purchase_date", "last_purchase_date")
     return agg.select(
         KEY,

@@ -1,72 +1,30 @@
 """Current value of every stored feature, upserted as store loads stream in.
 
-Per (customer, group, name) the state holds the distinct load times seen and
-the best row so far: the latest ``valid_from``, and among copies of that load
-the one carrying a value, then the latest write. That rule is independent of
-arrival order, so an older load arriving late never replaces a newer one, and
-a replayed copy changes nothing. The per-key state is bounded by the number
-of loads of one feature of one customer.
+Per (customer, group, name) the streaming aggregation state holds the set of
+distinct load times seen and the best row so far: the latest ``valid_from``,
+and among copies of that load the one carrying a value, then the latest
+write. The rule does not depend on arrival order, so an older load arriving
+late never replaces a newer one, and a replayed copy changes nothing. The
+per-key state is bounded by the number of loads of one feature of one
+customer, and everything runs in the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartlens.functions.columns import json_number, json_text
 from cartlens.sources import schemas
 from cartlens.streaming.changelog import batch_writer, read_current
 
 KEY = ["customer_id", "feature_group", "feature_name"]
-OUTPUT_SCHEMA = ("customer_id string, feature_group string, feature_name string, feature_value string, "
-                 "feature_data_type string, feature_version int, valid_from timestamp_ntz")
-STATE_SCHEMA = ("loads array<timestamp_ntz>, valid_from timestamp_ntz, has_value boolean, "
-                "created_at timestamp_ntz, feature_store_id string, feature_value string, "
-                "feature_data_type string")
 CURRENT_COLUMNS = ["feature_value", "feature_data_type", "feature_version", "valid_from"]
 
 
-def _rank(valid_from, value, created_at, row_id) -> tuple:
-    return (pd.Timestamp(valid_from), value is not None, pd.Timestamp(created_at) if created_at is not None
-            else pd.Timestamp.min, row_id or "")
-
-
-def _upsert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    loads: set = set()
-    best = None
-    if state.exists:
-        (old_loads, vf, has_value, created, row_id, value, dtype) = state.get
-        loads = {pd.Timestamp(x) for x in old_loads}
-        best = (_rank(vf, value if has_value else None, created, row_id), value, dtype, vf)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            loads.add(pd.Timestamp(row.valid_from))
-            value = None if pd.isna(row.feature_value) else row.feature_value
-            rank = _rank(row.valid_from, value, row.created_at, row.feature_store_id)
-            if best is None or rank > best[0]:
-                best = (rank, value, row.feature_data_type, row.valid_from)
-    rank, value, dtype, vf = best
-    state.update((sorted(loads), pd.Timestamp(vf), value is not None,
-                  None if rank[2] == pd.Timestamp.min else rank[2], rank[3], value, dtype))
-    yield pd.DataFrame([{
-        "customer_id": key[0], "feature_group": key[1], "feature_name": key[2],
-        "feature_value": value, "feature_data_type": dtype, "feature_version": len(loads),
-        "valid_from": pd.Timestamp(vf)}])
-
-
-# The state function runs in Python workers; shipping this module by value lets
-# executors run it without the package installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def current_stream(spark: SparkSession, source: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+def current_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
+                   pattern: str | None = None) -> DataFrame:
     """The streaming upsert of store loads read from the Parquet files in folder ``source``.
 
     ``pattern`` restricts the files to names matching a glob.
@@ -76,10 +34,16 @@ def current_stream(spark: SparkSession, source: str, files_per_batch: int | None
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    loads = reader.parquet(source).select(*KEY, "feature_value", "feature_data_type", "valid_from",
-                                          "created_at", "feature_store_id")
-    return loads.groupBy(*KEY).applyInPandasWithState(
-        _upsert, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    loads = reader.parquet(source)
+    rank = F.struct(F.col("valid_from").alias("o"), F.col("feature_value").isNotNull().alias("v"),
+                    F.col("created_at").alias("c"), F.col("feature_store_id").alias("i"))
+    best = F.struct("feature_value", "feature_data_type", "valid_from")
+    agg = loads.groupBy(*KEY).agg(F.max_by(best, rank).alias("best"),
+                                  F.collect_set("valid_from").alias("loads"))
+    return agg.select(*KEY, F.col("best.feature_value").alias("feature_value"),
+                      F.col("best.feature_data_type").alias("feature_data_type"),
+                      F.size("loads").cast("int").alias("feature_version"),
+                      F.col("best.valid_from").alias("valid_from"))
 
 
 def start_current(spark: SparkSession, source: str, table: str, checkpoint: str,
