@@ -101,7 +101,7 @@ def score_from_plan(key: str, metric: str, descending: bool, nulls_first: bool,
 
 
 def approx_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, str, bool, bool]],
-                  buckets: int) -> DataFrame:
+                  buckets: int, sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> DataFrame:
     """Approximate NTILE scores for several (name, metric, descending, nulls_first) specs.
 
     The input is cut from its lineage once; each spec contributes a one-row
@@ -111,7 +111,7 @@ def approx_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, str, bool,
     base = checkpointed(df)
     plan = None
     for i, (_, metric, descending, nulls_first) in enumerate(specs):
-        one = boundary_plan(base, key, metric, descending, nulls_first, buckets, f"_s{i}")
+        one = boundary_plan(base, key, metric, descending, nulls_first, buckets, f"_s{i}", seed, sample_rows)
         plan = one if plan is None else plan.crossJoin(one)
     scored = base.crossJoin(F.broadcast(plan))
     scores = [score_from_plan(key, metric, descending, nulls_first, buckets, f"_s{i}").alias(name)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.session import checkpoint_dir
+from cartlens.session import materialize
 
 _PID = "_rank_pid"
 _ROW = "_rank_row"
@@ -33,12 +33,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     ``order`` must be a total order (end it with a unique key) for the ranks to
     be deterministic. With ``total_col`` the row count is added too.
     """
-    checkpoint_dir(df.sparkSession)
-    numbered = (df.repartitionByRange(_num_partitions(df), *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PID, F.spark_partition_id())
-                .withColumn(_ROW, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    numbered = materialize(df.repartitionByRange(_num_partitions(df), *order)
+                           .sortWithinPartitions(*order)
+                           .withColumn(_PID, F.spark_partition_id())
+                           .withColumn(_ROW, F.monotonically_increasing_id()))
     counts = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -120,10 +120,9 @@ class FeatureStore:
         a rerun after a stop never duplicates it. The new rows are clustered
         by customer and group for lookups.
         """
-        from cartlens.session import checkpoint_dir
-        checkpoint_dir(self.spark)
+        from cartlens.session import materialize
         existing = self.rows().select(*KEY, "valid_from").distinct()
-        fresh = rows.join(existing, KEY + ["valid_from"], "left_anti").checkpoint(eager=True)
+        fresh = materialize(rows.join(existing, KEY + ["valid_from"], "left_anti"))
         clustered_write(fresh, self.path, ["customer_id", "feature_group"], mode="append")
         return fresh
 

@@ -85,3 +85,16 @@ def warehouse_dir(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for the tables of one job run, under the warehouse."""
     return os.path.join(warehouse_dir(spark), "cartlens_runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut ``df`` from its lineage: write it once as Parquet under the checkpoint folder and read it back.
+
+    One job, columnar and compressed, on the shared storage the cluster names
+    in ``spark.checkpoint.dir``; recomputation after a lost executor restarts
+    from these files rather than from the sources.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "cartlens-cuts", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import ts_ntz
-from cartlens.session import checkpoint_dir
+from cartlens.session import materialize
 from cartlens.sources import schemas
 
 
@@ -39,8 +39,7 @@ def snapshot_table(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     source = df
     if path_exists(spark, path):
-        checkpoint_dir(spark)
-        source = df.checkpoint(eager=True)
+        source = materialize(df)
     source.write.mode("overwrite").parquet(path)
     return read_table(spark, path)
 
@@ -88,8 +87,7 @@ def append_with_defaults(rows: DataFrame, path: str, load_time: _dt.datetime,
     The filled rows are checkpointed before the write, so the identifiers
     returned are exactly those stored.
     """
-    checkpoint_dir(rows.sparkSession)
-    filled = store_defaults(rows, load_time, user).checkpoint(eager=True)
+    filled = materialize(store_defaults(rows, load_time, user))
     append_table(filled, path)
     return filled
 
@@ -112,9 +110,8 @@ def table_folder(root: str, name: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` cut from its lineage in the session's reliable checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` cut from its lineage: written once under the session's checkpoint folder."""
+    return materialize(df)
 
 
 def append_with_checkpoint(df: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens import defaults, jobs
-from cartlens.operators.approx import approx_scores
 from cartlens.plans import features as fe
 from cartlens.plans import rfm, runs, scoring as sc, store as st, training as tr
 from cartlens.sources import generate as gen
@@ -190,15 +189,13 @@ def test_approx_scores_stay_within_the_error_law(spark):
     df = spark.range(n).select(F.format_string("c%06d", "id").alias("customer_id"),
                                (F.pmod(F.xxhash64("id"), F.lit(97))).cast("int").alias("recency_days"),
                                F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(5000)).alias("frequency_count"),
-                               F.when(F.col("id") % 50 == 0, None).otherwise(F.rand(3)).alias("monetary_value"))
+                               F.when(F.col("id") % 50 == 0, None)
+                               .otherwise(F.pmod(F.xxhash64(F.lit(2), "id"), F.lit(100000)) / 1000.0)
+                               .alias("monetary_value"))
     exact = rfm.rfm_scores(df).toPandas().set_index("customer_id")
-    from cartlens.operators import approx as ap
-    old = ap.SAMPLE_ROWS
-    ap.SAMPLE_ROWS = 8000
-    try:
-        approx = rfm.approx_rfm_scores(df).toPandas().set_index("customer_id")
-    finally:
-        ap.SAMPLE_ROWS = old
+    approx = rfm.approx_rfm_scores(df, sample_rows=8000).toPandas().set_index("customer_id")
+    differing = 0
+    approx = approx.loc[exact.index]
     specs = {"recency_score": ("recency_days", True, False), "frequency_score": ("frequency_count", False, True),
              "monetary_score": ("monetary_value", False, True)}
     cuts = [(n // 5) * b for b in range(1, 5)]
@@ -207,9 +204,14 @@ def test_approx_scores_stay_within_the_error_law(spark):
                                                  na_position="first" if nulls_first else "last")
         pos = {c: i for i, c in enumerate(frame["customer_id"])}
         diff = approx[score] != exact[score]
+        differing += int(diff.sum())
         for c in approx.index[diff]:
             assert abs(approx.loc[c, score] - exact.loc[c, score]) == 1
             assert min(abs(pos[c] - k) for k in cuts) <= 0.01 * n
+        for _, group in exact.assign(a=approx[score]).groupby(metric, dropna=False):
+            if group["a"].nunique() > 1:
+                assert group[score].nunique() > 1
+    assert differing > 0
 
 
 def test_approx_percentiles_rank_error(spark):
