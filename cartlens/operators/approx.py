@@ -4,7 +4,7 @@ Exact global ranking sorts every row. For very large populations the cut
 points can instead come from a seeded sample of bounded size: the sample is
 ranked exactly on the full sort key (metric, then customer), its quantiles
 become composite boundaries, and every row is scored by comparing itself
-with the four boundaries — a narrow pass with a broadcast of four rows.
+with the four boundaries — a narrow pass whose only other inputs are scalar subqueries.
 
 Boundaries are then snapped to tie groups with exact counts: if the exact
 cut does not fall inside the boundary's tie group, the boundary moves to the
@@ -40,57 +40,58 @@ def _same(metric: Column, bound: Column) -> Column:
 
 
 def boundary_plan(df: DataFrame, key: str, metric: str, descending: bool, nulls_first: bool,
-                  buckets: int, tag: str, seed: int = 11, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """One row holding the snapped composite boundaries of an approximate NTILE.
-
-    Columns ``{tag}_m{b}``, ``{tag}_k{b}`` and ``{tag}_d{b}`` give boundary b's
-    metric value, key and tie-group mode. Every join attaches a single row.
+                  buckets: int, seed: int = 11, sample_rows: int = SAMPLE_ROWS) -> list[Column]:
+    """The snapped composite boundaries of an approximate NTILE, as scalar subqueries.
+
+    Returns one struct Column per boundary b = 1 .. buckets-1 with fields
+    ``m`` (metric value), ``k`` (key) and ``mode`` (how the boundary's tie
+    group is cut). All inputs are uncorrelated scalar subqueries, evaluated
+    once each; no join is involved. Each one-row intermediate is written once,
+    so the subqueries the score expressions repeat are scans of one-row files.
     """
-    counted = df.agg(F.count(F.lit(1)).alias("n"))
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("n"))
+    from cartlens.session import materialize
+    n = materialize(df.agg(F.count(F.lit(1)).alias("n"))).select("n").scalar()
+    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / n)
     coin = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    sample = (df.select(key, metric).crossJoin(F.broadcast(counted))
-              .where(coin < fraction).select(key, metric))
+    sample = df.select(key, metric).where(coin < fraction)
     m = F.col(metric)
     if descending:
         first = m.desc_nulls_first() if nulls_first else m.desc_nulls_last()
     else:
         first = m.asc_nulls_first() if nulls_first else m.asc_nulls_last()
     ranked = sample.withColumn("_i", F.row_number().over(Window.orderBy(first, F.col(key).asc())))
-    size = sample.agg(F.count(F.lit(1)).alias("_s"))
+    size = sample.agg(F.count(F.lit(1))).scalar()
     picks = []
     for b in range(1, buckets):
-        j = F.greatest(F.lit(1), F.ceil(F.lit(b / buckets) * F.col("_s")).cast("long") + 1)
-        picks.extend([F.max(F.when(F.col("_i") == j, m)).alias(f"_m{b}"),
-                      F.max(F.when(F.col("_i") == j, F.col(key))).alias(f"_k{b}")])
-    bounds = ranked.crossJoin(F.broadcast(size)).agg(*picks)
+        j = F.greatest(F.lit(1), F.ceil(F.lit(b / buckets) * size).cast("long") + 1)
+        picks.append(F.struct(F.max(F.when(F.col("_i") == j, m)).alias("m"),
+                              F.max(F.when(F.col("_i") == j, F.col(key))).alias("k")).alias(f"b{b}"))
+    sampled = materialize(ranked.agg(F.struct(*picks).alias("s"))).select("s").scalar()
+    bounds = [sampled.getField(f"b{b}") for b in range(1, buckets)]
     # Exact size of everything before each boundary's tie group, and of the group.
     counts = []
-    for b in range(1, buckets):
-        bm = F.col(f"_m{b}")
-        counts.extend([F.count_if(_before(m, bm, descending, nulls_first)).alias(f"_lt{b}"),
-                       F.count_if(_same(m, bm)).alias(f"_eq{b}")])
-    exact = df.select(metric).crossJoin(F.broadcast(bounds)).agg(*counts)
-    n = F.col("n")
+    for b, bound in enumerate(bounds, start=1):
+        counts.extend([F.count_if(_before(m, bound.getField("m"), descending, nulls_first)).alias(f"lt{b}"),
+                       F.count_if(_same(m, bound.getField("m"))).alias(f"eq{b}")])
+    exact = materialize(df.select(metric).agg(F.struct(*counts).alias("e"))).select("e").scalar()
     q = F.floor(n / buckets)
     r = n - q * buckets
-    cols = []
-    for b in range(1, buckets):
+    out = []
+    for b, bound in enumerate(bounds, start=1):
         cut = F.when(F.lit(b) <= r, b * (q + 1)).otherwise(r * (q + 1) + (b - r) * q)
-        lt, eq = F.col(f"_lt{b}"), F.col(f"_eq{b}")
-        cols.extend([F.col(f"_m{b}").alias(f"{tag}_m{b}"), F.col(f"_k{b}").alias(f"{tag}_k{b}"),
-                     F.when(cut <= lt, "before").when(cut >= lt + eq, "after").otherwise("split")
-                     .alias(f"{tag}_d{b}")])
-    return bounds.crossJoin(exact).crossJoin(counted).select(*cols)
+        lt, eq = exact.getField(f"lt{b}"), exact.getField(f"eq{b}")
+        mode = F.when(cut <= lt, "before").when(cut >= lt + eq, "after").otherwise("split")
+        out.append(F.struct(bound.getField("m").alias("m"), bound.getField("k").alias("k"), mode.alias("mode")))
+    return out
 
 
-def score_from_plan(key: str, metric: str, descending: bool, nulls_first: bool, buckets: int,
-                    tag: str) -> Column:
-    """The score of a row given the boundary columns of ``boundary_plan`` beside it."""
+def score_from_plan(key: str, metric: str, descending: bool, nulls_first: bool,
+                    bounds: list[Column]) -> Column:
+    """The score of a row given the boundaries of ``boundary_plan``."""
     m = F.col(metric)
     passed = F.lit(0)
-    for b in range(1, buckets):
-        bm, bk, mode = F.col(f"{tag}_m{b}"), F.col(f"{tag}_k{b}"), F.col(f"{tag}_d{b}")
+    for bound in bounds:
+        bm, bk, mode = bound.getField("m"), bound.getField("k"), bound.getField("mode")
         in_group = _same(m, bm)
         after_group = ~_before(m, bm, descending, nulls_first) & ~in_group
         beyond = bk.isNotNull() & (after_group
@@ -104,16 +105,13 @@ def approx_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, str, bool,
                   buckets: int, sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> DataFrame:
     """Approximate NTILE scores for several (name, metric, descending, nulls_first) specs.
 
-    The input is cut from its lineage once; each spec contributes a one-row
-    boundary plan, and all scores are then computed in one narrow pass.
+    The input is cut from its lineage once; each spec's boundaries are scalar
+    subqueries, and all scores are then computed in one narrow pass.
     """
     from cartlens.sources.tables import checkpointed
     base = checkpointed(df)
-    plan = None
-    for i, (_, metric, descending, nulls_first) in enumerate(specs):
-        one = boundary_plan(base, key, metric, descending, nulls_first, buckets, f"_s{i}", seed, sample_rows)
-        plan = one if plan is None else plan.crossJoin(one)
-    scored = base.crossJoin(F.broadcast(plan))
-    scores = [score_from_plan(key, metric, descending, nulls_first, buckets, f"_s{i}").alias(name)
-              for i, (name, metric, descending, nulls_first) in enumerate(specs)]
-    return scored.select(*base.columns, *scores)
+    scores = []
+    for name, metric, descending, nulls_first in specs:
+        bounds = boundary_plan(base, key, metric, descending, nulls_first, buckets, seed, sample_rows)
+        scores.append(score_from_plan(key, metric, descending, nulls_first, bounds).alias(name))
+    return base.select(*base.columns, *scores)

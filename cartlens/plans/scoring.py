@@ -111,9 +111,9 @@ def registry_row(metrics: DataFrame, train: DataFrame, test: DataFrame,
                  features: list[str] = IMPORTANCE_FEATURES, is_production: bool = True,
                  description: str = "Fixed rules on RFM scores and revenue") -> DataFrame:
     """One model registry row from one-row metric and size aggregates."""
-    sizes = (train.agg(F.count(F.lit(1)).alias("training_records"))
-             .crossJoin(test.agg(F.count(F.lit(1)).alias("testing_records"))))
-    return metrics.crossJoin(sizes).select(
+    n_train = train.agg(F.count(F.lit(1))).scalar()
+    n_test = test.agg(F.count(F.lit(1))).scalar()
+    return metrics.select(
         F.expr("uuid()").alias("model_id"),
         F.lit(name).alias("model_name"), F.lit(model_type).alias("model_type"),
         F.lit(version).alias("model_version"), ts_ntz(as_of).alias("training_date"),
@@ -122,7 +122,7 @@ def registry_row(metrics: DataFrame, train: DataFrame, test: DataFrame,
         F.col("precision_percentage").alias("precision_score"),
         F.col("recall_percentage").alias("recall_score"),
         F.col("f1_score_percentage").alias("f1_score"),
-        "training_records", "testing_records",
+        n_train.cast("long").alias("training_records"), n_test.cast("long").alias("testing_records"),
         F.lit(is_production).alias("is_production"),
         F.lit(description).alias("model_description"))
 

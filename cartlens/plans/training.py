@@ -1,15 +1,15 @@
 """Labels, training dataset, encoding, hash split, statistics and scaling.
 
 Percentile cut points are exact and interpolated, computed with the
-distributed ranking; the resulting single row is the only broadcast input of
-the label joins, so its size is fixed at one row whatever the data size.
+distributed ranking, and reach the label expressions as one uncorrelated
+scalar subquery, evaluated once; statistics for scaling do the same.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens import defaults
@@ -62,25 +62,16 @@ def revenue_cut_points(features: DataFrame) -> DataFrame:
     return exact_percentiles(features, "total_revenue", KEY, [0.5, 0.75, 0.9], ["p50", "p75", "p90"])
 
 
-def _with_cut_points(features: DataFrame) -> DataFrame:
-    return features.crossJoin(F.broadcast(revenue_cut_points(features)))
-
-
-def _label(revenue: F.Column) -> F.Column:
-    return F.when(revenue >= F.col("p75"), 1).otherwise(0).cast("int")
-
-
-def _tier(revenue: F.Column) -> F.Column:
-    return (F.when(revenue >= F.col("p90"), "Platinum").when(revenue >= F.col("p75"), "Gold")
-            .when(revenue >= F.col("p50"), "Silver").otherwise(BOTTOM_TIER))
-
-
 def labels(features: DataFrame) -> DataFrame:
     """High-value label and revenue tier of every customer in a feature table."""
+    cuts = revenue_cut_points(features).select(F.struct("p50", "p75", "p90")).scalar()
+    p50, p75, p90 = cuts.getField("p50"), cuts.getField("p75"), cuts.getField("p90")
     revenue = F.col("total_revenue")
-    return _with_cut_points(features).select(
-        KEY, "total_revenue", _label(revenue).alias("is_high_value_customer"),
-        _tier(revenue).alias("customer_tier"))
+    label = F.when(revenue >= p75, 1).otherwise(0).cast("int")
+    tier = (F.when(revenue >= p90, "Platinum").when(revenue >= p75, "Gold")
+            .when(revenue >= p50, "Silver").otherwise(BOTTOM_TIER))
+    return features.select(KEY, "total_revenue", label.alias("is_high_value_customer"),
+                           tier.alias("customer_tier"))
 
 
 def high_value_label(features: DataFrame) -> DataFrame:
@@ -96,11 +87,10 @@ def customer_tier(features: DataFrame) -> DataFrame:
 def label_distribution(label_rows: DataFrame) -> DataFrame:
     """Customers and their percentage per label class."""
     counts = label_rows.groupBy("is_high_value_customer").agg(F.count(F.lit(1)).alias("customer_count"))
-    total = label_rows.agg(F.count(F.lit(1)).alias("_all"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select("is_high_value_customer", "customer_count",
-                    F.round(F.col("customer_count").cast("decimal(38,6)") * 100 / F.col("_all"), 2)
-                    .cast("double").alias("percentage"))
+    total = F.sum("customer_count").over(Window.partitionBy())
+    return (counts.select("is_high_value_customer", "customer_count",
+                          F.round(F.col("customer_count").cast("decimal(38,6)") * 100 / total, 2)
+                          .cast("double").alias("percentage"))
             .orderBy("is_high_value_customer"))
 
 
@@ -153,9 +143,11 @@ def split_counts(split: DataFrame) -> DataFrame:
 
 def split_counts_of(train: DataFrame, test: DataFrame) -> DataFrame:
     """Row counts of stored train and test tables."""
-    counts = (train.agg(F.count(F.lit(1)).alias("train"))
-              .crossJoin(test.agg(F.count(F.lit(1)).alias("test"))))
-    return counts.select(F.expr("stack(2, 'Training', train, 'Testing', test) AS (dataset, record_count)"))
+    sizes = train.sparkSession.createDataFrame([("Training",), ("Testing",)], "dataset string")
+    n_train = train.agg(F.count(F.lit(1))).scalar()
+    n_test = test.agg(F.count(F.lit(1))).scalar()
+    return sizes.select("dataset", F.when(F.col("dataset") == "Training", n_train).otherwise(n_test)
+                        .alias("record_count"))
 
 
 def _long_values(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -179,13 +171,14 @@ def feature_statistics(train: DataFrame, columns: list[str] = STATISTICS_FEATURE
 def zscore_normalize(encoded: DataFrame, train: DataFrame,
                      columns: list[str] = NORMALIZED_SOURCES) -> DataFrame:
     """Scale every row by train-set mean and sample deviation; NULL when the deviation is 0."""
-    stats = train.agg(*[F.avg(F.col(c).cast("double")).alias(f"_mean_{c}") for c in columns],
-                      *[F.stddev_samp(F.col(c).cast("double")).alias(f"_sd_{c}") for c in columns])
-    scaled = encoded.crossJoin(F.broadcast(stats))
-    norms = [F.when(F.col(f"_sd_{c}") > 0,
-                    (F.col(c).cast("double") - F.col(f"_mean_{c}")) / F.col(f"_sd_{c}")).alias(f"{c}_norm")
-             for c in columns]
-    return scaled.select(KEY, *norms, *NORMALIZED_INDICATORS, "is_high_value_customer")
+    stats = train.agg(F.struct(*[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in columns],
+                               *[F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{c}") for c in columns])
+                      ).scalar()
+    norms = []
+    for c in columns:
+        mean, sd = stats.getField(f"mean_{c}"), stats.getField(f"sd_{c}")
+        norms.append(F.when(sd > 0, (F.col(c).cast("double") - mean) / sd).alias(f"{c}_norm"))
+    return encoded.select(KEY, *norms, *NORMALIZED_INDICATORS, "is_high_value_customer")
 
 
 def model_features(train: DataFrame) -> DataFrame:

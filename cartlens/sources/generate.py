@@ -77,18 +77,17 @@ def generate_transactions(products: DataFrame, n: int = 1_000_000, customers: in
     """``n`` purchases, each buying a catalog row drawn uniformly, within a year before ``as_of``.
 
     Catalog rows are numbered with the distributed ranking (no single-task
-    window), and each purchase joins its drawn number; the catalog size comes
-    from a one-row aggregate, so nothing is collected to the driver.
+    window), and each purchase joins its drawn number; the catalog size is a
+    scalar subquery, so nothing is collected to the driver.
     """
     spark = products.sparkSession
     catalog = global_rank(products.select("product_id", "product_name", "product_category", "base_price"),
                           [F.col("product_id").asc()], rank_col="_pick")
-    size = products.agg(F.count(F.lit(1)).alias("_catalog_size"))
+    size = products.agg(F.count(F.lit(1))).scalar()
     discount_draw = draw(seed, "discount", 0, 9)
-    rows = spark.range(n).crossJoin(F.broadcast(size)).select(
+    rows = spark.range(n).select(
         "id",
-        (F.lit(1) + F.pmod(F.xxhash64(F.lit(seed), F.lit("product"), F.col("id")), F.col("_catalog_size")))
-        .alias("_pick"),
+        (F.lit(1) + F.pmod(F.xxhash64(F.lit(seed), F.lit("product"), F.col("id")), size)).alias("_pick"),
         F.format_string("TXN_%08d", F.col("id")).alias("transaction_id"),
         F.format_string("CUST_%06d", draw(seed, "customer", 0, customers - 1)).alias("customer_id"),
         draw(seed, "minutes", 1, MINUTES_PER_YEAR).alias("_minutes"),
