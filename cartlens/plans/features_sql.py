@@ -5,14 +5,23 @@ names (purchases, shoppers, ...). Tests compare the Spark jobs with them.
 Money is summed exactly as decimal hundredths and turned into a double last.
 """
 
-PURCHASES_BEFORE_CUTOFF_SQL = """
+def purchases_before_sql(cutoff: str) -> str:
+    """Purchases dated before ``cutoff``, one row per transaction_id."""
+    return f"""
 SELECT * FROM purchases
-WHERE transaction_date < TIMESTAMP '2025-01-01 00:00:00'
+WHERE transaction_date < TIMESTAMP '{cutoff}'
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at) = 1
 """
 
-CUSTOMER_FEATURES_SQL = f"""
-WITH p AS ({PURCHASES_BEFORE_CUTOFF_SQL}),
+
+PURCHASES_BEFORE_CUTOFF_SQL = purchases_before_sql("2025-01-01 00:00:00")
+
+
+def customer_features_sql(cutoff: str) -> str:
+    """The 36-column customer feature table at ``cutoff`` (a timestamp at midnight)."""
+    day = cutoff[:10]
+    return f"""
+WITH p AS ({purchases_before_sql(cutoff)}),
 n AS (SELECT *, product_price * quantity * (100 - discount_percentage) AS net100 FROM p),
 mode_device AS (
   SELECT customer_id, device_type AS v FROM n WHERE device_type IS NOT NULL
@@ -65,14 +74,14 @@ SELECT a.customer_id, a.total_transactions, a.active_months, a.active_weeks,
   mr.v AS primary_referral_source,
   a.first_purchase_date, a.last_purchase_date,
   CAST(CAST(a.last_purchase_date AS DATE) - CAST(a.first_purchase_date AS DATE) AS INTEGER) AS customer_lifetime_days,
-  CAST(DATE '2025-01-01' - CAST(a.last_purchase_date AS DATE) AS INTEGER) AS days_since_last_purchase,
+  CAST(DATE '{day}' - CAST(a.last_purchase_date AS DATE) AS INTEGER) AS days_since_last_purchase,
   CASE WHEN CAST(a.last_purchase_date AS DATE) > CAST(a.first_purchase_date AS DATE)
        THEN a.total_transactions / CAST(CAST(a.last_purchase_date AS DATE) - CAST(a.first_purchase_date AS DATE) AS DOUBLE)
   END AS avg_daily_transaction_rate,
   s.customer_age, s.gender, s.customer_location, s.customer_segment,
   s.email_verified, s.phone_verified,
-  CAST(DATE '2025-01-01' - s.account_created_date AS INTEGER) AS account_age_days,
-  TIMESTAMP '2025-01-01 00:00:00' AS feature_created_at
+  CAST(DATE '{day}' - s.account_created_date AS INTEGER) AS account_age_days,
+  TIMESTAMP '{cutoff}' AS feature_created_at
 FROM agg a
 LEFT JOIN mode_device md USING (customer_id)
 LEFT JOIN mode_payment mp USING (customer_id)
@@ -82,6 +91,9 @@ LEFT JOIN prof s USING (customer_id)
 """
 
 
+CUSTOMER_FEATURES_SQL = customer_features_sql("2025-01-01 00:00:00")
+
+
 def _pick(*cols: str) -> str:
     return f"SELECT customer_id, {', '.join(cols)} FROM ({CUSTOMER_FEATURES_SQL})"
 
@@ -108,3 +120,9 @@ SELECT count(DISTINCT customer_id) AS total_customers,
   avg(customer_lifetime_days) AS avg_customer_lifetime
 FROM ({CUSTOMER_FEATURES_SQL})
 """
+
+STREAMING_CUSTOMER_TOTALS_SQL = f"""
+SELECT customer_id, total_transactions, total_revenue, first_purchase_date, last_purchase_date,
+  days_since_last_purchase
+FROM ({CUSTOMER_FEATURES_SQL})
+"""

@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the feature store jobs return."""
 
+from cartlens.plans.features_sql import customer_features_sql
+from cartlens.plans.rfm_sql import rfm_features_sql, rfm_scores_sql
+
 VALUE_NUM = ("CASE WHEN regexp_matches(ltrim(feature_value), '^-?[0-9]') "
              "THEN TRY_CAST(trim(feature_value) AS DOUBLE) END")
 VALUE_TEXT = "CASE WHEN ltrim(feature_value) LIKE '\"%' THEN json_extract_string(feature_value, '$') END"
@@ -156,3 +159,65 @@ FROM s
 """
 
 CLUSTERED_STORE_WRITE_SQL = "SELECT * FROM store_loads"
+
+STREAMING_STORE_CURRENT_SQL = f"""
+WITH cur AS ({current_rows_sql(None)}),
+n AS (SELECT customer_id, feature_group, feature_name, CAST(count(DISTINCT valid_from) AS INTEGER) AS v
+      FROM store_loads GROUP BY ALL)
+SELECT customer_id, feature_group, feature_name, {VALUE_NUM} AS value_num, {VALUE_TEXT} AS value_text,
+  feature_data_type, n.v AS feature_version, valid_from
+FROM cur JOIN n USING (customer_id, feature_group, feature_name)
+"""
+
+
+def load_rows_sql(cutoff: str) -> str:
+    """The 12 stored features per buying customer at ``cutoff``, in long form."""
+    features = customer_features_sql(cutoff)
+    base = f"""SELECT customer_id, days_since_last_purchase AS recency_days,
+      total_transactions AS frequency_count, total_revenue AS monetary_value FROM ({features})"""
+    rfm = rfm_features_sql(rfm_scores_sql(base), cutoff)
+    return f"""
+WITH cf AS ({features}), r AS ({rfm})
+SELECT customer_id, 'aggregation' AS feature_group, 'total_revenue' AS feature_name,
+  total_revenue AS value_num, NULL AS value_text, 'numeric' AS feature_data_type FROM cf
+UNION ALL SELECT customer_id, 'aggregation', 'total_transactions', total_transactions, NULL, 'numeric' FROM cf
+UNION ALL SELECT customer_id, 'aggregation', 'avg_order_value', avg_order_value, NULL, 'numeric' FROM cf
+UNION ALL SELECT customer_id, 'behavioral', 'preferred_category', NULL, preferred_category, 'categorical' FROM cf
+UNION ALL SELECT customer_id, 'behavioral', 'preferred_device', NULL, preferred_device, 'categorical' FROM cf
+UNION ALL SELECT customer_id, 'temporal', 'days_since_last_purchase', days_since_last_purchase, NULL, 'numeric'
+  FROM cf
+UNION ALL SELECT customer_id, 'rfm', 'recency_score', recency_score, NULL, 'numeric' FROM r
+UNION ALL SELECT customer_id, 'rfm', 'frequency_score', frequency_score, NULL, 'numeric' FROM r
+UNION ALL SELECT customer_id, 'rfm', 'monetary_score', monetary_score, NULL, 'numeric' FROM r
+UNION ALL SELECT customer_id, 'rfm', 'rfm_segment', NULL, rfm_segment, 'categorical' FROM r
+UNION ALL SELECT customer_id, 'rfm', 'customer_lifecycle_segment', NULL, customer_lifecycle_segment, 'categorical'
+  FROM r
+UNION ALL SELECT customer_id, 'rfm', 'churn_risk', NULL, churn_risk, 'categorical' FROM r
+"""
+
+
+def _load_view_sql(rows_sql: str, cutoff: str, version: str) -> str:
+    return f"""
+SELECT l.customer_id, l.feature_group, l.feature_name, CAST(l.value_num AS DOUBLE) AS value_num,
+  CAST(l.value_text AS VARCHAR) AS value_text, l.feature_data_type, CAST({version} AS INTEGER) AS feature_version,
+  true AS is_active, TIMESTAMP '{cutoff}' AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM ({rows_sql}) l
+"""
+
+
+LOAD_AGGREGATION_FEATURES_SQL = _load_view_sql(
+    load_rows_sql("2025-01-01 00:00:00"), "2025-01-01 00:00:00", "1") + " WHERE l.feature_group <> 'rfm'"
+LOAD_RFM_FEATURES_SQL = _load_view_sql(
+    load_rows_sql("2025-01-01 00:00:00"), "2025-01-01 00:00:00", "1") + " WHERE l.feature_group = 'rfm'"
+
+POPULATE_FEATURE_STORE_SQL = f"""
+WITH earlier AS (
+  SELECT customer_id, feature_group, feature_name, count(DISTINCT valid_from) AS k
+  FROM store_loads WHERE valid_from < TIMESTAMP '2025-02-01 00:00:00' GROUP BY ALL),
+rows AS ({load_rows_sql("2025-02-01 00:00:00")})
+SELECT r.customer_id, r.feature_group, r.feature_name, CAST(r.value_num AS DOUBLE) AS value_num,
+  CAST(r.value_text AS VARCHAR) AS value_text, r.feature_data_type,
+  CAST(1 + coalesce(e.k, 0) AS INTEGER) AS feature_version, true AS is_active,
+  TIMESTAMP '2025-02-01 00:00:00' AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM rows r LEFT JOIN earlier e USING (customer_id, feature_group, feature_name)
+"""

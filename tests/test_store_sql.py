@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartlens import jobs
-from cartlens.plans import store_sql
+from cartlens.plans import features_sql, store_sql
 from tests.helpers import assert_frames_match, data_dir, run_duckdb
 
 KEY = ["customer_id", "feature_group", "feature_name"]
@@ -25,6 +25,12 @@ CASES = [
      ["request_id", "feature_group", "feature_name"], False),
     ("feature_quality", jobs.feature_quality, store_sql.FEATURE_QUALITY_SQL, ["feature_group", "feature_name"], False),
     ("clustered_store_write", jobs.clustered_store_write, store_sql.CLUSTERED_STORE_WRITE_SQL, ["feature_store_id"], False),
+    ("streaming_store_current", jobs.streaming_store_current, store_sql.STREAMING_STORE_CURRENT_SQL, KEY, False),
+    ("load_aggregation_features", jobs.load_aggregation_features, store_sql.LOAD_AGGREGATION_FEATURES_SQL, KEY, False),
+    ("load_rfm_features", jobs.load_rfm_features, store_sql.LOAD_RFM_FEATURES_SQL, KEY, False),
+    ("populate_feature_store", jobs.populate_feature_store, store_sql.POPULATE_FEATURE_STORE_SQL, KEY, False),
+    ("streaming_customer_totals", jobs.streaming_customer_totals, features_sql.STREAMING_CUSTOMER_TOTALS_SQL,
+     ["customer_id"], False),
 ]
 
 
