@@ -36,9 +36,12 @@ def version_history(df: DataFrame, keys: Sequence[str], order_col: str,
     (the copy ranked highest by ``prefer`` stands for it). version = 1 + the
     number of earlier loads of the key; ``valid_to`` = the next later load's
     ``order_col``, NULL for the latest; ``is_active`` = no later load. Window
-    partitions hold the loads of one key only.
+    partitions hold the loads of one key only. The rows are shuffled once, on
+    the key: both the per-load step and the window then reuse that
+    partitioning (copies are rare, so a map-side step would save little).
     """
     keys = list(keys)
+    df = df.repartition(*keys)
     if prefer:
         rank = F.struct(*[c.alias(f"_p{i}") for i, c in enumerate(prefer)])
         loads = df.groupBy(*keys, order_col).agg(

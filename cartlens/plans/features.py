@@ -125,8 +125,12 @@ def _purchase_aggregates(purchases: DataFrame, as_of: _dt.datetime) -> DataFrame
 
 
 def unique_profiles(demographics: DataFrame) -> DataFrame:
-    """One profile per customer: repeated profile rows are exact copies."""
-    return demographics.dropDuplicates([KEY])
+    """One profile per customer: repeated profile rows are exact copies.
+
+    Removing exact repeats is a hash aggregate; a subset deduplication would
+    plan a sort aggregate for the string columns.
+    """
+    return demographics.dropDuplicates()
 
 
 def profile_features(demographics: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
