@@ -71,12 +71,13 @@ def ntile_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, Sequence[Co
     """Add one NTILE score column per ``(name, order)`` spec, each a global ranking.
 
     ``order`` should end with the unique ``key`` so that ties are broken by it.
+    The rankings are chained: each one carries the scores already computed
+    through its own range shuffle, so no join back on ``key`` is needed.
     """
     out = df
     for name, order in specs:
-        ranked = global_rank(df, order, rank_col="_r", total_col="_t")
-        scored = ranked.select(key, bucket_of_rank(F.col("_r"), F.col("_t"), buckets).alias(name))
-        out = out.join(scored, key, "inner")
+        ranked = global_rank(out, order, rank_col="_r", total_col="_t")
+        out = ranked.withColumn(name, bucket_of_rank(F.col("_r"), F.col("_t"), buckets)).drop("_r", "_t")
     return out
 
 
