@@ -4,7 +4,7 @@ Exact global ranking sorts every row. For very large populations the cut
 points can instead come from a seeded sample of bounded size: the sample is
 ranked exactly on the full sort key (metric, then customer), its quantiles
 become composite boundaries, and every row is scored by comparing itself
-with the four boundaries — a narrow pass whose only other inputs are scalar subqueries.
+with the four boundaries — a narrow pass of comparisons with literals.
 
 Boundaries are then snapped to tie groups with exact counts: if the exact
 cut does not fall inside the boundary's tie group, the boundary moves to the
@@ -39,64 +39,74 @@ def _same(metric: Column, bound: Column) -> Column:
     return metric.eqNullSafe(bound)
 
 
-def boundary_plan(df: DataFrame, key: str, metric: str, descending: bool, nulls_first: bool,
-                  buckets: int, seed: int = 11, sample_rows: int = SAMPLE_ROWS) -> list[Column]:
-    """The snapped composite boundaries of an approximate NTILE, as scalar subqueries.
+def _first(metric: str, descending: bool, nulls_first: bool) -> Column:
+    m = F.col(metric)
+    if descending:
+        return m.desc_nulls_first() if nulls_first else m.desc_nulls_last()
+    return m.asc_nulls_first() if nulls_first else m.asc_nulls_last()
+
+
+def boundary_plans(base: DataFrame, key: str, specs: Sequence[tuple[str, str, bool, bool]], buckets: int,
+                   seed: int = 11, sample_rows: int = SAMPLE_ROWS) -> list[list[tuple]]:
+    """The snapped composite boundaries of approximate NTILEs.
 
-    Returns one struct Column per boundary b = 1 .. buckets-1 with fields
-    ``m`` (metric value), ``k`` (key) and ``mode`` (how the boundary's tie
-    group is cut). All inputs are uncorrelated scalar subqueries, evaluated
-    once each; no join is involved. Each one-row intermediate is written once,
-    so the subqueries the score expressions repeat are scans of one-row files.
+    For each spec, one ``(metric value, key, mode)`` tuple per boundary
+    b = 1 .. buckets-1, where ``mode`` says how the boundary's tie group is
+    cut. Only these fixed-size summaries reach the driver: the row count, at
+    most ``buckets - 1`` sampled rows per spec, and one row of exact counts.
     """
     from cartlens.session import materialize
-    n = materialize(df.agg(F.count(F.lit(1)).alias("n"))).select("n").scalar()
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / n)
+    n = base.count()
+    fraction = min(1.0, sample_rows / n) if n else 1.0
     coin = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    sample = df.select(key, metric).where(coin < fraction)
-    m = F.col(metric)
-    if descending:
-        first = m.desc_nulls_first() if nulls_first else m.desc_nulls_last()
-    else:
-        first = m.asc_nulls_first() if nulls_first else m.asc_nulls_last()
-    ranked = sample.withColumn("_i", F.row_number().over(Window.orderBy(first, F.col(key).asc())))
-    size = sample.agg(F.count(F.lit(1))).scalar()
-    picks = []
-    for b in range(1, buckets):
-        j = F.greatest(F.lit(1), F.ceil(F.lit(b / buckets) * size).cast("long") + 1)
-        picks.append(F.struct(F.max(F.when(F.col("_i") == j, m)).alias("m"),
-                              F.max(F.when(F.col("_i") == j, F.col(key))).alias("k")).alias(f"b{b}"))
-    sampled = materialize(ranked.agg(F.struct(*picks).alias("s"))).select("s").scalar()
-    bounds = [sampled.getField(f"b{b}") for b in range(1, buckets)]
+    sample = materialize(base.where(coin < F.lit(fraction)))
+    size = sample.count()
+    wanted = [max(1, -(-b * size // buckets) + 1) for b in range(1, buckets)]
+    bounds = []
+    for _, metric, descending, nulls_first in specs:
+        ranked = sample.select(key, metric).withColumn(
+            "_i", F.row_number().over(Window.orderBy(_first(metric, descending, nulls_first), F.col(key).asc())))
+        picked = {r["_i"]: (r[metric], r[key]) for r in ranked.where(F.col("_i").isin(wanted)).collect()}
+        bounds.append([picked.get(j, (None, None)) for j in wanted])
     # Exact size of everything before each boundary's tie group, and of the group.
     counts = []
-    for b, bound in enumerate(bounds, start=1):
-        counts.extend([F.count_if(_before(m, bound.getField("m"), descending, nulls_first)).alias(f"lt{b}"),
-                       F.count_if(_same(m, bound.getField("m"))).alias(f"eq{b}")])
-    exact = materialize(df.select(metric).agg(F.struct(*counts).alias("e"))).select("e").scalar()
-    q = F.floor(n / buckets)
-    r = n - q * buckets
-    out = []
-    for b, bound in enumerate(bounds, start=1):
-        cut = F.when(F.lit(b) <= r, b * (q + 1)).otherwise(r * (q + 1) + (b - r) * q)
-        lt, eq = exact.getField(f"lt{b}"), exact.getField(f"eq{b}")
-        mode = F.when(cut <= lt, "before").when(cut >= lt + eq, "after").otherwise("split")
-        out.append(F.struct(bound.getField("m").alias("m"), bound.getField("k").alias("k"), mode.alias("mode")))
-    return out
+    for i, (_, metric, descending, nulls_first) in enumerate(specs):
+        m = F.col(metric).cast("double")
+        for b, (value, _) in enumerate(bounds[i], start=1):
+            v = F.lit(value).cast("double")
+            counts.extend([F.count_if(_before(m, v, descending, nulls_first)).alias(f"lt{i}_{b}"),
+                           F.count_if(_same(m, v)).alias(f"eq{i}_{b}")])
+    exact = base.agg(*counts).first()
+    q, r = divmod(n, buckets)
+    plans = []
+    for i in range(len(specs)):
+        out = []
+        for b, (value, k) in enumerate(bounds[i], start=1):
+            cut = b * (q + 1) if b <= r else r * (q + 1) + (b - r) * q
+            lt, eq = exact[f"lt{i}_{b}"], exact[f"eq{i}_{b}"]
+            mode = "before" if cut <= lt else "after" if cut >= lt + eq else "split"
+            out.append((value, k, mode))
+        plans.append(out)
+    return plans
 
 
 def score_from_plan(key: str, metric: str, descending: bool, nulls_first: bool,
-                    bounds: list[Column]) -> Column:
-    """The score of a row given the boundaries of ``boundary_plan``."""
-    m = F.col(metric)
+                    bounds: list[tuple]) -> Column:
+    """The score of a row given the boundaries of ``boundary_plans``."""
+    m = F.col(metric).cast("double")
     passed = F.lit(0)
-    for bound in bounds:
-        bm, bk, mode = bound.getField("m"), bound.getField("k"), bound.getField("mode")
+    for value, k, mode in bounds:
+        if k is None:
+            continue
+        bm = F.lit(value).cast("double")
         in_group = _same(m, bm)
         after_group = ~_before(m, bm, descending, nulls_first) & ~in_group
-        beyond = bk.isNotNull() & (after_group
-                                   | (in_group & (mode == "before"))
-                                   | (in_group & (mode == "split") & (F.col(key) >= bk)))
+        if mode == "before":
+            beyond = after_group | in_group
+        elif mode == "after":
+            beyond = after_group
+        else:
+            beyond = after_group | (in_group & (F.col(key) >= F.lit(k)))
         passed = passed + F.when(beyond, 1).otherwise(0)
     return (passed + 1).cast("int")
 
@@ -105,13 +115,12 @@ def approx_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, str, bool,
                   buckets: int, sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> DataFrame:
     """Approximate NTILE scores for several (name, metric, descending, nulls_first) specs.
 
-    The input is cut from its lineage once; each spec's boundaries are scalar
-    subqueries, and all scores are then computed in one narrow pass.
+    The input is cut from its lineage once; with the boundaries fixed, all
+    scores are computed in one narrow pass of literal comparisons.
     """
     from cartlens.sources.tables import checkpointed
     base = checkpointed(df)
-    scores = []
-    for name, metric, descending, nulls_first in specs:
-        bounds = boundary_plan(base, key, metric, descending, nulls_first, buckets, seed, sample_rows)
-        scores.append(score_from_plan(key, metric, descending, nulls_first, bounds).alias(name))
+    plans = boundary_plans(base, key, specs, buckets, seed, sample_rows)
+    scores = [score_from_plan(key, metric, descending, nulls_first, plans[i]).alias(name)
+              for i, (name, metric, descending, nulls_first) in enumerate(specs)]
     return base.select(*base.columns, *scores)

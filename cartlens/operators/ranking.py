@@ -100,8 +100,9 @@ def grouped_exact_percentiles(df: DataFrame, groups: Sequence[str], value: str,
         sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_r").alias("_r0"))
         ranked = ranked.join(sizes, groups)
     else:
-        whole = ranked.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min("_r").alias("r0"))).scalar()
-        ranked = ranked.withColumn("_n", whole.getField("n")).withColumn("_r0", whole.getField("r0"))
+        whole = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("_r").alias("r0")).first()
+        ranked = ranked.withColumn("_n", F.lit(whole["n"]).cast("long")).withColumn(
+            "_r0", F.lit(whole["r0"]).cast("long"))
     ranked = ranked.withColumn("_i", F.col("_r") - F.col("_r0") + 1)
     positions = [F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1) for p in probabilities]
     needed = None

@@ -111,8 +111,7 @@ def registry_row(metrics: DataFrame, train: DataFrame, test: DataFrame,
                  features: list[str] = IMPORTANCE_FEATURES, is_production: bool = True,
                  description: str = "Fixed rules on RFM scores and revenue") -> DataFrame:
     """One model registry row from one-row metric and size aggregates."""
-    n_train = train.agg(F.count(F.lit(1))).scalar()
-    n_test = test.agg(F.count(F.lit(1))).scalar()
+    n_train, n_test = F.lit(train.count()), F.lit(test.count())
     return metrics.select(
         F.expr("uuid()").alias("model_id"),
         F.lit(name).alias("model_name"), F.lit(model_type).alias("model_type"),

@@ -1,8 +1,9 @@
 """Labels, training dataset, encoding, hash split, statistics and scaling.
 
 Percentile cut points are exact and interpolated, computed with the
-distributed ranking, and reach the label expressions as one uncorrelated
-scalar subquery, evaluated once; statistics for scaling do the same.
+distributed ranking. They, and the train-set statistics used for scaling,
+are fixed-size one-row summaries: each is fetched once and enters the row
+expressions as a literal, so labelling and scaling are plain projections.
 """
 
 from __future__ import annotations
@@ -64,8 +65,8 @@ def revenue_cut_points(features: DataFrame) -> DataFrame:
 
 def labels(features: DataFrame) -> DataFrame:
     """High-value label and revenue tier of every customer in a feature table."""
-    cuts = revenue_cut_points(features).select(F.struct("p50", "p75", "p90")).scalar()
-    p50, p75, p90 = cuts.getField("p50"), cuts.getField("p75"), cuts.getField("p90")
+    cuts = revenue_cut_points(features).first()
+    p50, p75, p90 = (F.lit(cuts[c]).cast("double") for c in ["p50", "p75", "p90"])
     revenue = F.col("total_revenue")
     label = F.when(revenue >= p75, 1).otherwise(0).cast("int")
     tier = (F.when(revenue >= p90, "Platinum").when(revenue >= p75, "Gold")
@@ -143,11 +144,8 @@ def split_counts(split: DataFrame) -> DataFrame:
 
 def split_counts_of(train: DataFrame, test: DataFrame) -> DataFrame:
     """Row counts of stored train and test tables."""
-    sizes = train.sparkSession.createDataFrame([("Training",), ("Testing",)], "dataset string")
-    n_train = train.agg(F.count(F.lit(1))).scalar()
-    n_test = test.agg(F.count(F.lit(1))).scalar()
-    return sizes.select("dataset", F.when(F.col("dataset") == "Training", n_train).otherwise(n_test)
-                        .alias("record_count"))
+    return train.sparkSession.createDataFrame(
+        [("Training", train.count()), ("Testing", test.count())], "dataset string, record_count bigint")
 
 
 def _long_values(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -171,12 +169,11 @@ def feature_statistics(train: DataFrame, columns: list[str] = STATISTICS_FEATURE
 def zscore_normalize(encoded: DataFrame, train: DataFrame,
                      columns: list[str] = NORMALIZED_SOURCES) -> DataFrame:
     """Scale every row by train-set mean and sample deviation; NULL when the deviation is 0."""
-    stats = train.agg(F.struct(*[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in columns],
-                               *[F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{c}") for c in columns])
-                      ).scalar()
+    stats = train.agg(*[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in columns],
+                      *[F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{c}") for c in columns]).first()
     norms = []
     for c in columns:
-        mean, sd = stats.getField(f"mean_{c}"), stats.getField(f"sd_{c}")
+        mean, sd = F.lit(stats[f"mean_{c}"]).cast("double"), F.lit(stats[f"sd_{c}"]).cast("double")
         norms.append(F.when(sd > 0, (F.col(c).cast("double") - mean) / sd).alias(f"{c}_norm"))
     return encoded.select(KEY, *norms, *NORMALIZED_INDICATORS, "is_high_value_customer")
 

@@ -77,13 +77,13 @@ def generate_transactions(products: DataFrame, n: int = 1_000_000, customers: in
     """``n`` purchases, each buying a catalog row drawn uniformly, within a year before ``as_of``.
 
     Catalog rows are numbered with the distributed ranking (no single-task
-    window), and each purchase joins its drawn number; the catalog size is a
-    scalar subquery, so nothing is collected to the driver.
+    window), and each purchase joins its drawn number; only the catalog size
+    reaches the driver.
     """
     spark = products.sparkSession
     catalog = global_rank(products.select("product_id", "product_name", "product_category", "base_price"),
                           [F.col("product_id").asc()], rank_col="_pick")
-    size = products.agg(F.count(F.lit(1))).scalar()
+    size = F.lit(products.count())
     discount_draw = draw(seed, "discount", 0, 9)
     rows = spark.range(n).select(
         "id",
