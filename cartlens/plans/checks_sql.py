@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the input checks and scans return."""
+"""DuckDB SQL that states what the input checks and scans return."""
 
 ENTITY_COUNTS_SQL = """
 SELECT 'CUSTOMERS' AS entity, count(*) AS total_count FROM shoppers

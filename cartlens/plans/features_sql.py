@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the customer feature jobs return.
+"""DuckDB SQL that states what the customer feature jobs return.
 
 Each constant runs over the raw tables registered as views under their own
 names (purchases, shoppers, ...). Tests compare the Spark jobs with them.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the RFM jobs return."""
+"""DuckDB SQL that states what the RFM jobs return."""
 
 from cartlens.plans.features_sql import PURCHASES_BEFORE_CUTOFF_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feature store jobs return."""
+"""DuckDB SQL that states what the feature store jobs return."""
 
 from cartlens.plans.features_sql import customer_features_sql
 from cartlens.plans.rfm_sql import rfm_features_sql, rfm_scores_sql

@@ -1,4 +1,4 @@
-"""Shared test utilities: DuckDB reference runs and tolerant frame comparison."""
+"""Shared test utilities: DuckDB runs and tolerant frame comparison."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def data_dir(name: str) -> str:
 
 
 def run_duckdb(sql: str, folder: str, tables: list[str] | None = None) -> pd.DataFrame:
-    """Run reference SQL over the Parquet tables of ``folder`` registered as views."""
+    """Run DuckDB SQL over the Parquet tables of ``folder`` registered as views."""
     con = duckdb.connect()
     for name in tables or RAW_TABLES:
         path = os.path.join(folder, f"{name}.parquet")

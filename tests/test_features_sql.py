@@ -1,4 +1,4 @@
-"""Each job matches its reference SQL on the sf0.01 tables and on the untidy copy."""
+"""Each job matches its DuckDB statement on the sf0.01 tables and on the untidy copy."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ ORDERED = {"churn_distribution"}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, job, sql, key):
+def test_job_matches_duckdb_sql(spark, folder, name, job, sql, key):
     where = data_dir(folder)
     actual = job(spark, where).toPandas()
     expected = run_duckdb(sql, where)

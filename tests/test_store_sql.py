@@ -1,4 +1,4 @@
-"""Feature store jobs match their reference SQL on sf0.01 and on the untidy copy."""
+"""Feature store jobs match their DuckDB statements on sf0.01 and on the untidy copy."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key,ordered", CASES, ids=[c[0] for c in CASES])
-def test_store_job_matches_reference_sql(spark, folder, name, job, sql, key, ordered):
+def test_store_job_matches_duckdb_sql(spark, folder, name, job, sql, key, ordered):
     where = data_dir(folder)
     actual = job(spark, where).toPandas()
     expected = run_duckdb(sql, where)
@@ -44,7 +44,7 @@ def test_store_job_matches_reference_sql(spark, folder, name, job, sql, key, ord
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_access_log_matches_reference_sql(spark, folder):
+def test_access_log_matches_duckdb_sql(spark, folder):
     where = data_dir(folder)
     actual = jobs.log_feature_access(spark, where).toPandas()
     assert actual["log_id"].notna().all() and actual["log_id"].is_unique
