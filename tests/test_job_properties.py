@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlens import defaults, jobs
 from cartlens.plans import features as fe
-from cartlens.plans import rfm, runs, scoring as sc, store as st, training as tr
+from cartlens.plans import rfm, runs, scoring as sc, store as st, store_sql, training as tr
 from cartlens.sources import generate as gen
 from cartlens.sources import schemas
 from cartlens.sources.raw import RawTables
@@ -311,3 +311,37 @@ def test_append_with_defaults_fills_bookkeeping(spark):
     assert len(df) == src and df["feature_store_id"].is_unique and df["feature_store_id"].notna().all()
     assert (df["feature_version"] == 1).all() and df["is_active"].all() and df["valid_to"].isna().all()
     assert (df["created_by"] == "feature_job").all()
+
+
+def test_store_stream_restart_resumes(spark, scratch):
+    where = data_dir("sf0.01")
+    raw = RawTables(spark, where)
+    source = os.path.join(scratch, "loads")
+    os.makedirs(source)
+    files = _staged_files(spark, raw.store_loads(), source, 4, "loads")
+    table, ckpt = os.path.join(scratch, "current"), os.path.join(scratch, "ckpt")
+    shutil.copy(files[0], source)
+    store_current.start_current(spark, source, table, ckpt).awaitTermination()
+    batches_before = len(glob.glob(os.path.join(table, "batch_id=*")))
+    for f in files[1:]:
+        shutil.copy(f, source)
+    store_current.start_current(spark, source, table, ckpt).awaitTermination()
+    assert len(glob.glob(os.path.join(table, "batch_id=*"))) > batches_before
+    got = store_current.read_store_current(spark, table).toPandas()
+    want = run_duckdb(store_sql.STREAMING_STORE_CURRENT_SQL, where)
+    assert_frames_match(got, want, st.KEY)
+
+
+def test_raw_tables_and_snapshots_are_replaced_on_rerun(spark, scratch):
+    where = data_dir("sf0.001")
+    ws = runs.Workspace(scratch)
+    first = runs.prepare_raw_data(spark, where, ws).toPandas()
+    second = runs.prepare_raw_data(spark, where, ws).toPandas()
+    assert_frames_match(second, first, ["table_name"])
+    assert spark.read.parquet(ws.path("raw", "purchases")).count() == RawTables(spark, where).transactions().count()
+    from cartlens.sources.tables import snapshot_table
+    shoppers = RawTables(spark, where).demographics()
+    path = ws.path("tables", "shoppers")
+    snapshot_table(shoppers, path)
+    again = snapshot_table(shoppers, path)
+    assert again.count() == shoppers.count()
