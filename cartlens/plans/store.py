@@ -279,10 +279,11 @@ def serve_requests(requests: DataFrame, store_rows: DataFrame) -> DataFrame:
 
     A request names a customer, a group (NULL: every group) and a list of
     names (NULL: every name; empty: none). Matching is exact. The request is
-    first widened to the keys its customer holds, then each (request, key)
-    meets the one load whose validity interval contains ``requested_at`` — an
-    equi-join on the full key with an interval condition, so each request
-    only meets the loads of the keys it asked for.
+    first widened to the keys its customer holds. Then, per key and request
+    day, the loads whose validity interval overlaps that day are found once,
+    and each (request, key) meets only those loads through an equi-join on
+    (key, day): a request never meets the full load history of its key, and
+    a heavily requested key is split by day (and by adaptive skew handling).
     """
     versions = version_history(store_rows, KEY, "valid_from", ["feature_value", "feature_data_type"],
                                copy_preference())
@@ -296,19 +297,17 @@ def serve_requests(requests: DataFrame, store_rows: DataFrame) -> DataFrame:
         & (F.col("r.feature_names").isNull() | F.array_contains(F.col("r.feature_names"), F.col("k.feature_name"))),
         "inner",
     ).select(F.col("r.request_id"), F.col("r.requested_at"), F.col("k.customer_id"),
-             F.col("k.feature_group"), F.col("k.feature_name"))
-    v = versions.alias("v")
-    w = wanted.alias("w")
-    served = w.join(
-        v,
-        [F.col("w.customer_id") == F.col("v.customer_id"),
-         F.col("w.feature_group") == F.col("v.feature_group"),
-         F.col("w.feature_name") == F.col("v.feature_name"),
-         F.col("v.valid_from") <= F.col("w.requested_at"),
-         F.col("v.valid_to").isNull() | (F.col("w.requested_at") < F.col("v.valid_to"))],
-        "inner",
-    ).select("w.request_id", "w.customer_id", "w.feature_group", "w.feature_name",
-             "v.feature_value", "v.valid_from")
+             F.col("k.feature_group"), F.col("k.feature_name"),
+             F.to_date(F.col("r.requested_at")).alias("_day"))
+    days = wanted.select(*KEY, "_day").distinct()
+    day_start = F.col("_day").cast("timestamp_ntz")
+    day_end = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
+    overlapping = days.join(versions, KEY).where(
+        (F.col("valid_from") < day_end) & (F.col("valid_to").isNull() | (F.col("valid_to") > day_start))
+    ).select(*KEY, "_day", "valid_from", "valid_to", "feature_value")
+    served = wanted.join(overlapping, KEY + ["_day"]).where(
+        (F.col("valid_from") <= F.col("requested_at"))
+        & (F.col("valid_to").isNull() | (F.col("requested_at") < F.col("valid_to"))))
     return decode_values(served).select(
         "request_id", "customer_id", "feature_group", "feature_name", "value_num", "value_text", "valid_from")
 

@@ -345,3 +345,42 @@ def test_raw_tables_and_snapshots_are_replaced_on_rerun(spark, scratch):
     snapshot_table(shoppers, path)
     again = snapshot_table(shoppers, path)
     assert again.count() == shoppers.count()
+
+
+def test_serving_many_loads_matches_brute_force(spark):
+    import random
+    rnd = random.Random(9)
+    start = T(2024, 1, 1)
+    loads = []
+    for d in range(60):
+        when = start + dt.timedelta(days=d)
+        for name in ["total_revenue", "recency_score"]:
+            value = None if (d, name) == (7, "total_revenue") else str(d * 10 + (name == "recency_score"))
+            loads.append((f"id{d}{name}", "C1", "aggregation" if name == "total_revenue" else "rfm", name, value,
+                          "numeric", when, when, "u", "m", "s"))
+    rows = spark.createDataFrame(loads, schemas.STORE_LOADS)
+    # Made-up requests, some exactly at a load time and some before the first load.
+    times = [start + dt.timedelta(days=d) for d in (0, 7, 59)] + [T(2023, 12, 31)]
+    times += [start + dt.timedelta(minutes=rnd.randint(0, 70 * 24 * 60)) for _ in range(120)]
+    reqs = []
+    for i, t in enumerate(times):
+        group = rnd.choice([None, "aggregation", "rfm", "RFM"])
+        names = rnd.choice([None, [], ["total_revenue"], ["recency_score", "recency_score", "nope"]])
+        reqs.append((i, t, rnd.choice(["C1", "C2"]), group, names, "training", None, "u"))
+    requests = spark.createDataFrame(reqs, schemas.FEATURE_REQUESTS)
+    got = sorted((r.request_id, r.feature_name, r.value_num, r.valid_from)
+                 for r in st.serve_requests(requests, rows).collect())
+    want = []
+    for rid, t, cust, group, names, *_ in reqs:
+        if cust != "C1":
+            continue
+        for grp, name in [("aggregation", "total_revenue"), ("rfm", "recency_score")]:
+            if group is not None and group != grp:
+                continue
+            if names is not None and name not in names:
+                continue
+            valid = [x for x in loads if x[3] == name and x[6] <= t]
+            if valid:
+                best = max(valid, key=lambda x: x[6])
+                want.append((rid, name, None if best[4] is None else float(best[4]), best[6]))
+    assert got == sorted(want)
