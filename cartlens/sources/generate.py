@@ -73,12 +73,14 @@ def generate_products(spark: SparkSession, n: int = 50, seed: int = 2,
 
 
 def generate_transactions(products: DataFrame, n: int = 1_000_000, customers: int = 100_000,
-                          seed: int = 7, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
+                          seed: int = 7, as_of: _dt.datetime = defaults.AS_OF,
+                          single_product: bool = False) -> DataFrame:
     """``n`` purchases, each buying a catalog row drawn uniformly, within a year before ``as_of``.
 
     Catalog rows are numbered with the distributed ranking (no single-task
     window), and each purchase joins its drawn number; only the catalog size
-    reaches the driver.
+    reaches the driver. With ``single_product`` every purchase buys the same
+    drawn catalog row, as an uncorrelated product draw would.
     """
     spark = products.sparkSession
     catalog = global_rank(products.select("product_id", "product_name", "product_category", "base_price"),
@@ -87,7 +89,8 @@ def generate_transactions(products: DataFrame, n: int = 1_000_000, customers: in
     discount_draw = draw(seed, "discount", 0, 9)
     rows = spark.range(n).select(
         "id",
-        (F.lit(1) + F.pmod(F.xxhash64(F.lit(seed), F.lit("product"), F.col("id")), size)).alias("_pick"),
+        (F.lit(1) + F.pmod(F.xxhash64(F.lit(seed), F.lit("product"),
+                                      F.lit(0) if single_product else F.col("id")), size)).alias("_pick"),
         F.format_string("TXN_%08d", F.col("id")).alias("transaction_id"),
         F.format_string("CUST_%06d", draw(seed, "customer", 0, customers - 1)).alias("customer_id"),
         draw(seed, "minutes", 1, MINUTES_PER_YEAR).alias("_minutes"),

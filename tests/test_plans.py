@@ -89,3 +89,28 @@ def test_generated_customers_and_products(spark):
     assert p["product_id"].is_unique and p["base_price"].astype(float).between(99, 89999).all()
     assert p["rating"].astype(float).between(3.0, 5.0).all() and set(p["product_category"]) <= set(gen.CATEGORIES)
     assert p["product_name"].str.match(r"^(Laptop|Phone|Headphones|Watch|Tablet) ([1-9]|10)$").all()
+
+
+def test_sql_scorer_and_lookups(spark):
+    from cartlens.functions.sql import register_lookups, register_scorer
+    register_scorer(spark)
+    got = [tuple(r[0]) for r in spark.sql(
+        "SELECT predict_high_value_customer(r, f, m, v) FROM VALUES (5, 5, 5, 100000.0), (3, 3, 3, 75000.0), "
+        "(2, 2, 2, 15000.0), (4, 1, 1, 100.0) AS t(r, f, m, v)").collect()]
+    assert got == [(1, 0.95, "Champion"), (1, 0.85, "High Value"), (0, 0.30, "Regular"),
+                   (0, 0.30, "Potential Loyalist")]
+    where = data_dir("sf0.01")
+    register_lookups(spark, st.valid_features(RawTables(spark, where).store_loads(), defaults.AS_OF))
+    a = spark.sql("SELECT * FROM get_customer_features('CUST_0000000001') ORDER BY feature_group, feature_name")
+    assert [tuple(r) for r in a.collect()] == [tuple(r) for r in jobs.get_customer_features(spark, where).collect()]
+    b = spark.sql("SELECT * FROM get_features_by_group('CUST_0000000001', 'rfm') ORDER BY feature_name")
+    assert [tuple(r) for r in b.collect()] == [tuple(r) for r in jobs.get_features_by_group(spark, where).collect()]
+    c = spark.sql("SELECT * FROM get_specific_features('CUST_0000000001', "
+                  "array('total_revenue', 'rfm_segment', 'churn_risk', 'churn_risk', 'nope'))")
+    assert sorted(map(tuple, c.collect())) == sorted(map(tuple, jobs.get_specific_features(spark, where).collect()))
+
+
+def test_single_product_generation(spark):
+    products = RawTables(spark, data_dir("sf0.001")).products()
+    rows = gen.generate_transactions(products, n=500, customers=20, seed=3, single_product=True)
+    assert rows.select("product_name").distinct().count() == 1
