@@ -384,3 +384,25 @@ def test_serving_many_loads_matches_brute_force(spark):
                 best = max(valid, key=lambda x: x[6])
                 want.append((rid, name, None if best[4] is None else float(best[4]), best[6]))
     assert got == sorted(want)
+
+
+def test_bounded_dedup_stream_in_arrival_order(spark, scratch):
+    where = data_dir("sf0.01")
+    raw = RawTables(spark, where)
+    source = os.path.join(scratch, "feed")
+    os.makedirs(source)
+    # Arrival order: the stored order, cut into consecutive files.
+    indexed = raw.transactions().withColumn("_pos", F.monotonically_increasing_id())
+    staging = os.path.join(scratch, "staging")
+    indexed.repartitionByRange(6, "_pos").sortWithinPartitions("_pos").drop("_pos").write.parquet(staging)
+    # The file source takes files oldest first, so the copies get increasing modification times.
+    for i, f in enumerate(sorted(glob.glob(os.path.join(staging, "*.parquet")))):
+        target = shutil.copy(f, source)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    table, ckpt = os.path.join(scratch, "totals"), os.path.join(scratch, "ckpt")
+    totals.start_totals(spark, source, table, ckpt, files_per_batch=1, dedup_within="1 day").awaitTermination()
+    got = totals.read_totals(spark, table).toPandas()
+    want = fe.customer_features(raw.transactions(), raw.demographics()).select(
+        "customer_id", "total_transactions", "total_revenue", "first_purchase_date", "last_purchase_date",
+        "days_since_last_purchase").toPandas()
+    assert_frames_match(got, want, ["customer_id"])
