@@ -25,6 +25,8 @@ from cartlens.functions.columns import (json_number, json_number_decimal, json_t
                                         round_half_up, to_json_value, ts_ntz)
 from cartlens.operators.latest import latest_per_key, version_history
 from cartlens.operators.ranking import grouped_exact_percentiles
+from cartlens.operators.skew import skew_aware_join
+from cartlens.session import materialize
 from cartlens.sources import schemas
 from cartlens.sources.tables import append_table, clustered_write, path_exists, store_defaults
 
@@ -120,7 +122,6 @@ class FeatureStore:
         a rerun after a stop never duplicates it. The new rows are clustered
         by customer and group for lookups.
         """
-        from cartlens.session import materialize
         existing = self.rows().select(*KEY, "valid_from").distinct()
         fresh = materialize(rows.join(existing, KEY + ["valid_from"], "left_anti"))
         clustered_write(fresh, self.path, ["customer_id", "feature_group"], mode="append")
@@ -265,7 +266,7 @@ def log_feature_access(requests: DataFrame, current: DataFrame) -> DataFrame:
     """
     held = (current.groupBy("customer_id", "feature_group")
             .agg(F.sort_array(F.collect_set("feature_name")).alias("_names")))
-    joined = requests.join(held, ["customer_id", "feature_group"], "left")
+    joined = skew_aware_join(requests, held, ["customer_id", "feature_group"], "left")
     return joined.select(
         F.expr("uuid()").alias("log_id"),
         "request_id", "customer_id", "feature_group",
@@ -282,30 +283,28 @@ def serve_requests(requests: DataFrame, store_rows: DataFrame) -> DataFrame:
     first widened to the keys its customer holds. Then, per key and request
     day, the loads whose validity interval overlaps that day are found once,
     and each (request, key) meets only those loads through an equi-join on
-    (key, day): a request never meets the full load history of its key, and
-    a heavily requested key is split by day (and by adaptive skew handling).
+    (key, day): a request never meets the full load history of its key. Both
+    joins send hot customers' requests through a bounded broadcast instead
+    of one shuffle task.
     """
     versions = version_history(store_rows, KEY, "valid_from", ["feature_value", "feature_data_type"],
                                copy_preference())
-    keys = store_rows.select(*KEY).distinct()
-    r = requests.alias("r")
-    k = keys.alias("k")
-    wanted = r.join(
-        k,
-        (F.col("r.customer_id") == F.col("k.customer_id"))
-        & (F.col("r.feature_group").isNull() | (F.col("r.feature_group") == F.col("k.feature_group")))
-        & (F.col("r.feature_names").isNull() | F.array_contains(F.col("r.feature_names"), F.col("k.feature_name"))),
-        "inner",
-    ).select(F.col("r.request_id"), F.col("r.requested_at"), F.col("k.customer_id"),
-             F.col("k.feature_group"), F.col("k.feature_name"),
-             F.to_date(F.col("r.requested_at")).alias("_day"))
+    keys = store_rows.select("customer_id", F.col("feature_group").alias("_group"),
+                             F.col("feature_name").alias("_name")).distinct()
+    asked = requests.select("request_id", "requested_at", "customer_id",
+                            F.col("feature_group").alias("_asked_group"), "feature_names")
+    wanted = materialize(skew_aware_join(asked, keys, ["customer_id"]).where(
+        (F.col("_asked_group").isNull() | (F.col("_asked_group") == F.col("_group")))
+        & (F.col("feature_names").isNull() | F.array_contains(F.col("feature_names"), F.col("_name")))
+    ).select("request_id", "requested_at", "customer_id", F.col("_group").alias("feature_group"),
+             F.col("_name").alias("feature_name"), F.to_date("requested_at").alias("_day")))
     days = wanted.select(*KEY, "_day").distinct()
     day_start = F.col("_day").cast("timestamp_ntz")
     day_end = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
     overlapping = days.join(versions, KEY).where(
         (F.col("valid_from") < day_end) & (F.col("valid_to").isNull() | (F.col("valid_to") > day_start))
     ).select(*KEY, "_day", "valid_from", "valid_to", "feature_value")
-    served = wanted.join(overlapping, KEY + ["_day"]).where(
+    served = skew_aware_join(wanted, overlapping, KEY + ["_day"]).where(
         (F.col("valid_from") <= F.col("requested_at"))
         & (F.col("valid_to").isNull() | (F.col("requested_at") < F.col("valid_to"))))
     return decode_values(served).select(

@@ -164,3 +164,16 @@ def test_one_hot_is_exact_match_only(spark):
     df = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema)
     got = [r.cat_books for r in tr.one_hot_encode(df).orderBy("customer_id").collect()]
     assert sorted(got) == [0, 0, 0, 1]
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from cartlens.operators.skew import hot_keys, skew_aware_join
+    # Made-up rows: one key holds a third of the left side, some keys are NULL or unmatched.
+    left = spark.createDataFrame([("hot", i) for i in range(300)] + [(f"k{i % 50}", i) for i in range(600)]
+                                 + [(None, 1), ("lonely", 2)], "key string, v int")
+    right = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"R{i}") for i in range(40)], "key string, r string")
+    assert [r.key for r in hot_keys(left, ["key"], share=0.1).collect()] == ["hot"]
+    for how in ["inner", "left"]:
+        got = sorted(map(tuple, skew_aware_join(left, right, ["key"], how, share=0.1).collect()), key=str)
+        want = sorted(map(tuple, left.join(right, ["key"], how).collect()), key=str)
+        assert got == want
