@@ -406,3 +406,19 @@ def test_bounded_dedup_stream_in_arrival_order(spark, scratch):
         "customer_id", "total_transactions", "total_revenue", "first_purchase_date", "last_purchase_date",
         "days_since_last_purchase").toPandas()
     assert_frames_match(got, want, ["customer_id"])
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    raw = RawTables(spark, data_dir("sf0.01"))
+    base = fe.customer_features(raw.transactions(), raw.demographics()).toPandas()
+    scores = rfm.rfm_features(raw.transactions()).toPandas()
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ["3", "13"]:
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            tx = raw.transactions().repartition(int(parts))
+            again = fe.customer_features(tx, raw.demographics().repartition(2)).toPandas()
+            assert_frames_match(again, base, ["customer_id"])
+            assert_frames_match(rfm.rfm_features(tx).toPandas(), scores, ["customer_id"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
