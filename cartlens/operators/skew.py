@@ -38,6 +38,8 @@ def skew_aware_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     keys = list(keys)
     from cartlens.session import materialize
     hot = materialize(hot_keys(left, keys, share))
+    if hot.isEmpty():
+        return left.join(right, keys, how)
     hot_b = F.broadcast(hot)
     left_hot = left.join(hot_b, keys, "left_semi")
     left_cold = left.join(hot_b, keys, "left_anti")

@@ -177,3 +177,12 @@ def test_skew_aware_join_equals_plain_join(spark):
         got = sorted(map(tuple, skew_aware_join(left, right, ["key"], how, share=0.1).collect()), key=str)
         want = sorted(map(tuple, left.join(right, ["key"], how).collect()), key=str)
         assert got == want
+
+
+def test_skew_aware_join_without_hot_keys(spark):
+    from cartlens.operators.skew import skew_aware_join
+    left = spark.createDataFrame([(f"k{i}", i) for i in range(5000)], "key string, v int")
+    right = spark.createDataFrame([(f"k{i}", f"R{i}") for i in range(0, 5000, 2)], "key string, r string")
+    joined = skew_aware_join(left, right, ["key"], "left")
+    assert "Union" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 5000 and joined.where("r IS NOT NULL").count() == 2500
