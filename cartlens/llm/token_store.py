@@ -3,7 +3,8 @@
 A store is a folder. Each shard covers a range of keys and has three files:
 
 * ``NAME.ids``: the documents' token IDs in ascending key order, as raw
-  little-endian unsigned 32-bit integers without gaps;
+  little-endian unsigned integers without gaps, of 16 bits if the vocabulary
+  allows it and of 32 bits otherwise;
 * ``NAME.index``: a minimal perfect hash index from a key to its document;
 * ``NAME.arrow``: the keys in the same order and where each document ends.
 
@@ -30,7 +31,7 @@ from cartlens.llm.frames import key_type, keyed_texts, map_rows
 from cartlens.llm.key_index import KeyIndex
 from cartlens.llm.tokens import encoder
 
-MANIFEST = "shard int, name string, documents long, tokens long"
+MANIFEST = "shard int, name string, width int, documents long, tokens long"
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -57,14 +58,14 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, key: str =
         files, root = _file_system(folder)
         files.create_dir(root, recursive=True)
         name = f"shard-{uuid.uuid4().hex}"
-        encode = encoder(vocabulary).encode
+        encode, width = encoder(vocabulary).encode, encoder(vocabulary).width
         keys, ends, total = [], [], 0
         with files.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
                 keys.append(batch.column(0))
                 for value in batch.column(1):
                     ids = encode(value.as_py()) + end
-                    out.write(ids)
+                    out.write(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
                     total += len(ids) // 4
                     ends.append(total)
         if not ends:
@@ -82,8 +83,8 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, key: str =
             writer.write_table(table)
         part = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([name]), pa.array([len(ends)]), pa.array([total])],
-            names=["shard", "name", "documents", "tokens"])
+            [pa.array([part], pa.int32()), pa.array([name]), pa.array([width], pa.int32()), pa.array([len(ends)]), pa.array([total])],
+            names=["shard", "name", "width", "documents", "tokens"])
 
     rows = keyed_texts(docs, key, text)
     (rows.repartitionByRange(count, "key").sortWithinPartitions("key")
@@ -94,7 +95,7 @@ def write_token_store(docs: DataFrame, folder: str, vocabulary: str, key: str =
 class Shard:
     """One shard, opened for reading; documents are fetched by key."""
 
-    def __init__(self, folder: str, name: str):
+    def __init__(self, folder: str, name: str, width: int):
         files, root = _file_system(folder)
         with files.open_input_stream(f"{root}/{name}.index") as f:
             self._index = KeyIndex.from_bytes(f.read())
@@ -102,6 +103,7 @@ class Shard:
             table = pa.ipc.open_file(f).read_all()
         self.keys = table["key"].to_pylist()
         self._ends = np.concatenate([[0], table["end"].to_numpy()])
+        self._width = width
         self._ids = files.open_input_file(f"{root}/{name}.ids")
 
     def find(self, keys: list) -> np.ndarray:
@@ -113,11 +115,11 @@ class Shard:
         start = int(self._ends[place])
         return start, int(self._ends[place + 1]) - start
 
-    def ids(self, place: int) -> bytes:
-        """The raw IDs of the document at a place."""
+    def ids(self, place: int) -> np.ndarray:
+        """The IDs of the document at a place, as unsigned 32-bit integers."""
         start, length = self.span(place)
-        self._ids.seek(4 * start)
-        return self._ids.read(4 * length)
+        self._ids.seek(self._width * start)
+        return np.frombuffer(self._ids.read(self._width * length), f"<u{self._width}").astype("<u4")
 
     def close(self) -> None:
         self._ids.close()
@@ -132,12 +134,12 @@ def read_token_store(spark: SparkSession, folder: str, key: str = "doc_id",
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    placed = manifest.select("name", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+    placed = manifest.select("name", "width", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
 
     def read(batch: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {c: [] for c in (key, "start", "n_tokens", "ids_crc32")}
-        for name, first in zip(batch["name"].to_pylist(), batch["first"].to_pylist(), strict=True):
-            shard = Shard(folder, name)
+        for name, width, first in zip(*(batch[c].to_pylist() for c in ("name", "width", "first")), strict=True):
+            shard = Shard(folder, name, width)
             seen: dict = {}
             for value, place in zip(shard.keys, shard.find(shard.keys).tolist(), strict=True):
                 place += seen.setdefault(value, 0)
@@ -158,11 +160,11 @@ def read_token_store(spark: SparkSession, folder: str, key: str = "doc_id",
 def lookup(spark: SparkSession, folder: str, keys: list) -> dict:
     """Token IDs of a few documents by key, without reading any other document."""
     found = {}
-    for row in spark.read.parquet(f"{folder}/manifest").select("name").toLocalIterator():
-        shard = Shard(folder, row["name"])
+    for row in spark.read.parquet(f"{folder}/manifest").select("name", "width").toLocalIterator():
+        shard = Shard(folder, row["name"], row["width"])
         for value, place in zip(keys, shard.find(keys).tolist(), strict=True):
             if place >= 0 and shard.keys[place] == value:
-                found[value] = np.frombuffer(shard.ids(place), "<u4")
+                found[value] = shard.ids(place)
         shard.close()
     return found
 

@@ -44,6 +44,8 @@ class Encoder:
         self._model._resize_cache(0)  # the dictionaries below take its place
         self._letters = _byte_letters()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        #: Bytes that hold every ID of the vocabulary.
+        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._line_break = self._whole("\n")
         self._plain: dict[str, bytes] = {}
         self._spaced: dict[str, bytes] = {}  # by the chunk without the space before it
