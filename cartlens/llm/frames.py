@@ -37,6 +37,29 @@ def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict[str, list]
     return df.mapInArrow(run, schema)
 
 
+def filter_rows(df: DataFrame, text: str, keep: Callable[[str | None], bool]) -> DataFrame:
+    """The rows whose text ``keep`` accepts, with all their columns."""
+    place = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([keep(t.as_py()) for t in batch[place]], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def rewrite_texts(df: DataFrame, text: str, rewrite: Callable[[str], str]) -> DataFrame:
+    """All rows and columns with ``rewrite`` applied to the text; null texts stay null."""
+    place = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if (t := x.as_py()) is None else rewrite(t) for x in batch[place]]
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
