@@ -24,6 +24,9 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 64, 60_000
 _LETTER = re.compile(r"[^\W\d_]")
 _BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 
+#: Mean length of phrases under which a text is no text in any known language.
+SHORTEST_PHRASES = 2.0
+
 UNDETERMINED = "und"
 
 
@@ -101,6 +104,13 @@ def identify(text: str, samples: tuple[tuple[str, str], ...]) -> tuple[str, floa
     return best[1], score, best[2]
 
 
+def is_language(text: str, samples: tuple[tuple[str, str], ...]) -> bool:
+    """Whether a text has letters and, if languages were learned, fits one of them."""
+    if not samples:
+        return bool(_LETTER.search(text))
+    return identify(text, samples)[2] >= SHORTEST_PHRASES
+
+
 def language_samples(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      label: str = "lang") -> tuple[tuple[str, str], ...]:
     """Labelled text per language, drawn by a hash of the key.

@@ -6,11 +6,14 @@ import hashlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlens.llm.context_mixing import score_texts
 from cartlens.llm.decontamination import leaked_items
 from cartlens.llm.frames import key_type, keyed_texts, map_rows, new_shared_folder
 from cartlens.llm.language_id import fold, language_samples, predict_language
 from cartlens.llm.packing import packed_documents
+from cartlens.llm.repeated_text import without_repeats
 from cartlens.llm.secret_scan import KINDS, find_secrets
 from cartlens.llm.simhash import near_duplicates
 from cartlens.llm.token_store import stored_documents
@@ -67,3 +70,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_rows(keyed_texts(docs, "doc_id", "text"), run,
                     f"doc_id {key_type(docs, 'doc_id')}, n_assign long, n_access long, n_hex long, "
                     "base_sha256 string, spans string")
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once, as a digest."""
+    return without_repeats(documents(spark, data_dir)).withColumn("kept", F.sha2("kept", 256)).withColumnRenamed(
+        "kept", "kept_sha256")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents; a tenth is held out, and a tenth tunes the mixer."""
+    part = fold("doc_id", 10)
+    scores = score_texts(documents(spark, data_dir),
+                         F.when(part == 0, "held out").when(part == 1, "tune").otherwise("learn"))
+    return scores.select("doc_id", (F.col("role") == "held out").alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
