@@ -4,8 +4,8 @@ A text is read as lower-case words and an end mark, and each word as bits. For
 every bit, predictors that know the last one to five letters or the whole word so
 far look up how often a 1 followed their context in the training texts; contexts
 are hashed into tables of fixed size. A logistic mixer adds their votes with
-weights that a gate picks by the place in the word and byte. The weights are
-learned online from training texts that the tables have not seen, and a last
+weights that a gate picks by how often the longest contexts were seen. The weights
+are learned online from training texts that the tables have not seen, and a last
 adaptive table corrects the mixed probability where it was too sure or too timid.
 
 Contexts end where a word begins, so a word costs the same wherever it stands and
@@ -33,8 +33,8 @@ END = b"\n"
 ORDERS = (1, 2, 3, 4, 5, 0)
 #: Entries of a predictor's table, as a power of two.
 TABLE_BITS = 20
-#: Gates: eight places in a word times eight bits of a byte.
-GATES = 64
+#: Gates: how often the whole word so far was seen (8 levels), then its last letters (4), and the bit of the byte (8).
+GATES = 256
 #: Steps of the correcting table from the lowest to the highest mixed vote.
 STEPS = 33
 
@@ -54,7 +54,7 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def _bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Table entries (predictor by bit), bits, gates and the word of each bit."""
+    """Table entries (predictor by bit), bits, their places in the byte and their words."""
     ended = [w if w == END else w + b" " for w in words]
     text = np.frombuffer(b"".join(ended), np.uint8).astype(np.uint64)
     sizes = np.array([len(w) for w in ended])
@@ -76,8 +76,7 @@ def _bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     for i, order in enumerate(ORDERS):
         mixed = (contexts[order][:, None] * _MIX + node) * np.uint64(0xD6E8FEB86659FD93)
         entries[i] = ((mixed ^ (mixed >> np.uint64(32))) * _MIX) >> np.uint64(64 - TABLE_BITS)
-    gate = (np.minimum(place, 7)[:, None] * 8 + np.arange(8)).astype(np.int64)
-    return entries.reshape(len(ORDERS), -1), bit.ravel(), gate.ravel(), np.repeat(owner, 8)
+    return entries.reshape(len(ORDERS), -1), bit.ravel(), np.tile(np.arange(8), len(text)), np.repeat(owner, 8)
 
 
 def _batches(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list]:
@@ -114,8 +113,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("learn").alias("learn"), F.sum("tune").alias("tune"))
 
 
+def votes_of(counts: np.ndarray) -> np.ndarray:
+    """Votes for a 1 in eighths, and levels of how often an entry was seen, from counts of 0 and 1."""
+    votes = np.clip(8 * np.log((counts[:, 1] + 0.2) / (counts[:, 0] + 0.2)), -127, 127).round()
+    levels = np.minimum(np.ceil(np.log2(counts.sum(axis=1) + 1) / 2), 7)
+    return np.stack([votes, levels]).astype(np.int8)
+
+
 def context_tables(words: DataFrame) -> np.ndarray:
-    """For each predictor and table entry the vote for a 1, in eighths, from all words to learn from."""
+    """Votes and levels for each predictor and table entry, from all words to learn from."""
     part = 1 << 15
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,30 +151,31 @@ def context_tables(words: DataFrame) -> np.ndarray:
 
     def vote(frame):
         total = sum(np.frombuffer(c, np.float32).astype(np.float64) for c in frame["counts"]).reshape(-1, 2)
-        votes = np.clip(8 * np.log((total[:, 1] + 0.4) / (total[:, 0] + 0.4)), -127, 127).round().astype(np.int8)
-        return frame.head(1).assign(counts=[votes.tobytes()])
+        return frame.head(1).assign(counts=[votes_of(total).tobytes()])
 
     learned = words.filter("learn > 0")
     tasks = max(1, -(-learned.count() // TABLE_WORDS))
     rows = learned.coalesce(tasks).mapInArrow(count, "part int, counts binary")
-    votes = np.zeros(len(ORDERS) << TABLE_BITS, np.int8)
+    tables = np.zeros((2, len(ORDERS) << TABLE_BITS), np.int8)
     for row in rows.groupBy("part").applyInPandas(vote, "part int, counts binary").collect():
         start = row["part"] * part // 2
-        votes[start:start + part // 2] = np.frombuffer(row["counts"], np.int8)
-    return votes.reshape(len(ORDERS), -1)
+        tables[:, start:start + part // 2] = np.frombuffer(row["counts"], np.int8).reshape(2, -1)
+    return tables.reshape(2, len(ORDERS), -1)
 
 
 class Mixer:
     """Combines the predictors' votes for a bit; all numbers are log-odds."""
 
-    def __init__(self, votes: np.ndarray):
-        self.votes = votes
+    def __init__(self, tables: np.ndarray):
+        self.tables = tables
         self.weights = np.full((GATES, len(ORDERS)), 0.3, np.float32)
         self.hits = np.zeros((2, GATES, STEPS))
 
     def _mixed(self, words: list[bytes]):
-        entries, bit, gate, owner = _bits(words)
-        inputs = np.stack([v[e] for v, e in zip(self.votes, entries, strict=True)], axis=1).astype(np.float32) / 8
+        entries, bit, place, owner = _bits(words)
+        votes, levels = self.tables
+        inputs = np.stack([v[e] for v, e in zip(votes, entries, strict=True)], axis=1).astype(np.float32) / 8
+        gate = (levels[-1][entries[-1]].astype(np.int64) * 4 + np.minimum(levels[-2][entries[-2]], 3)) * 8 + place
         return inputs, np.clip((inputs * self.weights[gate]).sum(axis=1), -12, 12), bit, gate, owner
 
     @staticmethod
@@ -200,18 +207,18 @@ class Mixer:
         return np.bincount(owner, np.log10(np.where(bit, chance, 1 - chance)), len(words))
 
 
-def fit_mixer(words: DataFrame, votes: np.ndarray) -> Mixer:
+def fit_mixer(words: DataFrame, tables: np.ndarray) -> Mixer:
     """Learn weights in every task and average them by words seen, then fill the correcting table."""
-    mixer = Mixer(votes)
+    mixer = Mixer(tables)
     shared = words.sparkSession.sparkContext.broadcast(mixer)
     tuning = words.filter("tune > 0")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, rounds = Mixer(shared.value.votes), 0, 0
+        own, seen, rounds = Mixer(shared.value.tables), 0, 0
         for names, counts in _batches(batches, "word", "tune"):
-            for start in range(0, len(names), 500):
+            for start in range(0, len(names), 250):
                 rounds += 1
-                own.learn(names[start:start + 500], counts[start:start + 500], 0.5 / (1 + 0.02 * rounds))
+                own.learn(names[start:start + 250], counts[start:start + 250], 0.03 / (1 + 0.005 * rounds))
             seen += len(names)
         yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([own.weights.tobytes()], pa.binary())],
                                          names=["seen", "weights"])
@@ -223,7 +230,7 @@ def fit_mixer(words: DataFrame, votes: np.ndarray) -> Mixer:
     weighted = words.sparkSession.sparkContext.broadcast(mixer)
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Mixer(weighted.value.votes)
+        own = Mixer(weighted.value.tables)
         own.weights = weighted.value.weights
         for names, counts in _batches(batches, "word", "tune"):
             own.observe(names, counts)

@@ -24,7 +24,7 @@ from cartlens.session import materialize
 
 #: Pieces packed together by one task.
 GROUP_PIECES = 50_000
-#: Emptiest bins that the local search tries to dissolve, and partner bins it looks at for each.
+#: Emptiest bins that the local search tries to dissolve, and fullest partner bins it looks at for each.
 EMPTIED, PARTNERS = 200, 2_000
 
 
@@ -105,7 +105,7 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
         if used <= least:
             break
         partners = [b for b in range(len(bins)) if b != emptied and 0 < fill[b] < size]
-        for other in sorted(partners, key=lambda b: fill[b])[:PARTNERS]:
+        for other in sorted(partners, key=lambda b: -fill[b])[:PARTNERS]:
             while bins[emptied] and fill[other] >= fill[emptied]:
                 gain, change = _exchange(bins[emptied], bins[other], size - fill[other], lengths)
                 if not change:

@@ -60,17 +60,20 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
 
 def common_prefixes(data: bytes, order: np.ndarray, depth: int) -> np.ndarray:
     """Common prefix of each suffix in ``order`` with the one before it, counted up to ``depth``."""
-    text = np.frombuffer(data + bytes(depth), np.uint8)
     lengths = np.zeros(len(order), np.int64)
-    pairs = np.arange(1, len(order))
-    one, other = order[:-1], order[1:]
-    for place in range(depth):
-        alike = (text[one + place] == text[other + place]) & (np.maximum(one, other) + place < len(data))
-        if not alike.all():
-            pairs, one, other = pairs[alike], one[alike], other[alike]
+    if len(order) < 2:
+        return lengths
+    eights = np.ndarray(len(data) + depth, "<u8", data + bytes(depth + 8), strides=(1,))
+    pairs, one, other = np.arange(1, len(order)), order[:-1], order[1:]
+    for place in range(0, depth, 8):
+        differing = eights[one + place] ^ eights[other + place]
+        lengths[pairs] += np.bitwise_count((differing - np.uint64(1)) & ~differing) // 8
+        alike = differing == 0
+        pairs, one, other = pairs[alike], one[alike], other[alike]
         if not len(pairs):
             break
-        lengths[pairs] += 1
+    room = len(data) - np.maximum(order[1:], order[:-1])
+    lengths[1:] = np.minimum(lengths[1:], np.minimum(room, depth))
     return lengths
 
 
