@@ -507,7 +507,7 @@ def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores from sampled boundaries, for very large customer bases."""
+    """RFM scores from approximate boundaries, for very large customer bases."""
     return rfm.approx_rfm_scores(rfm_base(spark, data_dir))
 
 
@@ -518,12 +518,21 @@ def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------
 
+def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file name pattern from which a table stored as a folder or as one file is streamed."""
+    path = f"{data_dir}/{table}.parquet"
+    if tb.is_folder(spark, path):
+        return path, "*.parquet"
+    return data_dir, f"{table}.parquet"
+
+
 def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the purchase feed into per-customer totals and return the final table."""
     ws = runs.Workspace(new_run_root(spark, "streaming_customer_totals"))
-    query = stream_totals.start_totals(spark, data_dir, ws.path("streams", "customer_totals"),
+    source, pattern = _stream_source(spark, data_dir, "purchases")
+    query = stream_totals.start_totals(spark, source, ws.path("streams", "customer_totals"),
                                        ws.path("streams", "customer_totals_checkpoint"),
-                                       defaults.AS_OF, pattern="purchases.parquet")
+                                       defaults.AS_OF, pattern=pattern)
     query.awaitTermination()
     return stream_totals.read_totals(spark, ws.path("streams", "customer_totals"), defaults.AS_OF)
 
@@ -531,8 +540,9 @@ def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_store_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream store loads into a current-value table and return it."""
     ws = runs.Workspace(new_run_root(spark, "streaming_store_current"))
-    query = stream_current.start_current(spark, data_dir, ws.path("streams", "store_current"),
+    source, pattern = _stream_source(spark, data_dir, "store_loads")
+    query = stream_current.start_current(spark, source, ws.path("streams", "store_current"),
                                          ws.path("streams", "store_current_checkpoint"),
-                                         pattern="store_loads.parquet")
+                                         pattern=pattern)
     query.awaitTermination()
     return stream_current.read_store_current(spark, ws.path("streams", "store_current"))

@@ -1,25 +1,26 @@
-"""Approximate quintile scores from sampled rank boundaries.
-
-Exact global ranking sorts every row. For very large populations the cut
-points can instead come from a seeded sample of bounded size: the sample is
-ranked exactly on the full sort key (metric, then customer), its quantiles
-become composite boundaries, and every row is scored by comparing itself
-with the four boundaries — a narrow pass of comparisons with literals.
-
-Boundaries are then snapped to tie groups with exact counts: if the exact
-cut does not fall inside the boundary's tie group, the boundary moves to the
-group's edge, so equal metric values are split only where the exact scores
-split them too, and the boundary only moves closer to the exact cut.
+"""Approximate quintile scores from rank boundaries.
+
+Exact global ranking sorts every row. For very large populations the cut points
+can instead come from a quantile sketch over all rows. Each row is then scored by
+comparing it with the boundaries, a narrow pass of comparisons with literals.
+
+Boundaries are snapped to tie groups with exact counts: if the exact cut does not
+fall inside the boundary's tie group, the boundary moves to the group's edge.
+Otherwise the customers of that group alone are ranked, so equal metric values are
+split exactly where the exact scores split them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 200_000
+from cartlens.operators.ranking import global_rank
+
+#: Rank error of the quantile sketch: one part in so many rows.
+ACCURACY = 10_000
 
 
 def _before(metric: Column, bound: Column, descending: bool, nulls_first: bool) -> Column:
@@ -39,35 +40,25 @@ def _same(metric: Column, bound: Column) -> Column:
     return metric.eqNullSafe(bound)
 
 
-def _first(metric: str, descending: bool, nulls_first: bool) -> Column:
-    m = F.col(metric)
-    if descending:
-        return m.desc_nulls_first() if nulls_first else m.desc_nulls_last()
-    return m.asc_nulls_first() if nulls_first else m.asc_nulls_last()
-
-
-def boundary_plans(base: DataFrame, key: str, specs: Sequence[tuple[str, str, bool, bool]], buckets: int,
-                   seed: int = 11, sample_rows: int = SAMPLE_ROWS) -> list[list[tuple]]:
-    """The snapped composite boundaries of approximate NTILEs.
+def boundary_plans(base: DataFrame, key: str, specs: Sequence[tuple[str, str, bool, bool]],
+                   buckets: int) -> list[list[tuple]]:
+    """The snapped boundaries of approximate NTILEs.
 
     For each spec, one ``(metric value, key, mode)`` tuple per boundary
     b = 1 .. buckets-1, where ``mode`` says how the boundary's tie group is
-    cut. Only these fixed-size summaries reach the driver: the row count, at
-    most ``buckets - 1`` sampled rows per spec, and one row of exact counts.
+    cut. Only these fixed-size summaries reach the driver.
     """
-    from cartlens.session import materialize
     n = base.count()
-    fraction = min(1.0, sample_rows / n) if n else 1.0
-    coin = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    sample = materialize(base.where(coin < F.lit(fraction)))
-    size = sample.count()
-    wanted = [max(1, -(-b * size // buckets) + 1) for b in range(1, buckets)]
-    bounds = []
-    for _, metric, descending, nulls_first in specs:
-        ranked = sample.select(key, metric).withColumn(
-            "_i", F.row_number().over(Window.orderBy(_first(metric, descending, nulls_first), F.col(key).asc())))
-        picked = {r["_i"]: (r[metric], r[key]) for r in ranked.where(F.col("_i").isin(wanted)).collect()}
-        bounds.append([picked.get(j, (None, None)) for j in wanted])
+    shares = [b / buckets for b in range(1, buckets)]
+    sketches = []
+    for name, metric, descending, nulls_first in specs:
+        missing = float("inf") if descending == nulls_first else float("-inf")
+        wanted = [1 - p for p in shares] if descending else shares
+        sketches.append(F.percentile_approx(F.coalesce(F.col(metric).cast("double"), F.lit(missing)),
+                                            wanted, ACCURACY).alias(name))
+    found = base.agg(*sketches).first()
+    bounds = [[(None if v in (float("inf"), float("-inf")) else v, None) for v in found[name] or [None] * len(shares)]
+              for name, *_ in specs]
     # Exact size of everything before each boundary's tie group, and of the group.
     counts = []
     for i, (_, metric, descending, nulls_first) in enumerate(specs):
@@ -85,6 +76,9 @@ def boundary_plans(base: DataFrame, key: str, specs: Sequence[tuple[str, str, bo
             cut = b * (q + 1) if b <= r else r * (q + 1) + (b - r) * q
             lt, eq = exact[f"lt{i}_{b}"], exact[f"eq{i}_{b}"]
             mode = "before" if cut <= lt else "after" if cut >= lt + eq else "split"
+            if mode == "split":
+                tied = base.where(_same(F.col(specs[i][1]).cast("double"), F.lit(value).cast("double"))).select(key)
+                k = global_rank(tied, [F.col(key).asc()], rank_col="_r").where(F.col("_r") == cut - lt + 1).first()[key]
             out.append((value, k, mode))
         plans.append(out)
     return plans
@@ -96,8 +90,6 @@ def score_from_plan(key: str, metric: str, descending: bool, nulls_first: bool,
     m = F.col(metric).cast("double")
     passed = F.lit(0)
     for value, k, mode in bounds:
-        if k is None:
-            continue
         bm = F.lit(value).cast("double")
         in_group = _same(m, bm)
         after_group = ~_before(m, bm, descending, nulls_first) & ~in_group
@@ -112,7 +104,7 @@ def score_from_plan(key: str, metric: str, descending: bool, nulls_first: bool,
 
 
 def approx_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, str, bool, bool]],
-                  buckets: int, sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> DataFrame:
+                  buckets: int) -> DataFrame:
     """Approximate NTILE scores for several (name, metric, descending, nulls_first) specs.
 
     The input is cut from its lineage once; with the boundaries fixed, all
@@ -120,7 +112,7 @@ def approx_scores(df: DataFrame, key: str, specs: Sequence[tuple[str, str, bool,
     """
     from cartlens.sources.tables import checkpointed
     base = checkpointed(df)
-    plans = boundary_plans(base, key, specs, buckets, seed, sample_rows)
+    plans = boundary_plans(base, key, specs, buckets)
     scores = [score_from_plan(key, metric, descending, nulls_first, plans[i]).alias(name)
               for i, (name, metric, descending, nulls_first) in enumerate(specs)]
     return base.select(*base.columns, *scores)

@@ -21,6 +21,9 @@ from cartlens.session import materialize
 _PID = "_rank_pid"
 _ROW = "_rank_row"
 
+#: Groups whose sizes are sent to every task; sizes of more groups are joined by a shuffle.
+BROADCAST_GROUPS = 10_000
+
 
 def _num_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -98,7 +101,9 @@ def grouped_exact_percentiles(df: DataFrame, groups: Sequence[str], value: str,
     ranked = global_rank(values, order, rank_col="_r")
     if groups:
         sizes = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_r").alias("_r0"))
-        ranked = ranked.join(sizes, groups)
+        sizes = materialize(sizes)
+        few = sizes.count() <= BROADCAST_GROUPS
+        ranked = ranked.join(F.broadcast(sizes) if few else sizes, groups)
     else:
         whole = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("_r").alias("r0")).first()
         ranked = ranked.withColumn("_n", F.lit(whole["n"]).cast("long")).withColumn(

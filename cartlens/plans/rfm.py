@@ -136,9 +136,8 @@ def feature_preview(features: DataFrame, n: int = 10) -> DataFrame:
     return features.orderBy(KEY).limit(n)
 
 
-def approx_rfm_scores(base: DataFrame, buckets: int = defaults.SCORE_BUCKETS,
-                      sample_rows: int = 200_000) -> DataFrame:
-    """RFM scores from sampled rank boundaries, for populations too large to rank exactly.
+def approx_rfm_scores(base: DataFrame, buckets: int = defaults.SCORE_BUCKETS) -> DataFrame:
+    """RFM scores from approximate rank boundaries, for populations too large to rank exactly.
 
     A score can differ from the exact one only near a bucket boundary, and
     then by one; base values stay exact.
@@ -147,5 +146,5 @@ def approx_rfm_scores(base: DataFrame, buckets: int = defaults.SCORE_BUCKETS,
     specs = [("recency_score", "recency_days", False, False),
              ("frequency_score", "frequency_count", True, True),
              ("monetary_score", "monetary_value", True, True)]
-    return approx_scores(base.select(*RFM_BASE_COLUMNS), KEY, specs, buckets, sample_rows).select(
+    return approx_scores(base.select(*RFM_BASE_COLUMNS), KEY, specs, buckets).select(
         *RFM_BASE_COLUMNS, *SCORE_COLUMNS)

@@ -37,23 +37,23 @@ LOAD_COLUMNS = ["customer_id", "feature_group", "feature_name", "value_num", "va
 
 # Stored features: (group, name, type tag, lineage note), in load order.
 AGGREGATION_FEATURES = [
-    ("aggregation", "total_revenue", "numeric", "SUM(price * quantity)"),
-    ("aggregation", "total_transactions", "numeric", "COUNT(DISTINCT transaction_id)"),
-    ("aggregation", "avg_order_value", "numeric", "AVG(price * quantity)"),
-    ("behavioral", "preferred_category", "categorical", "MODE(product_category)"),
-    ("behavioral", "preferred_device", "categorical", "MODE(device_type)"),
+    ("aggregation", "total_revenue", "numeric", "sum of net purchase amounts"),
+    ("aggregation", "total_transactions", "numeric", "number of distinct purchases"),
+    ("aggregation", "avg_order_value", "numeric", "mean net purchase amount"),
+    ("behavioral", "preferred_category", "categorical", "most frequent category"),
+    ("behavioral", "preferred_device", "categorical", "most frequent device"),
     ("temporal", "days_since_last_purchase", "numeric",
-     "DATEDIFF(day, MAX(transaction_date), CURRENT_TIMESTAMP)"),
+     "days from the last purchase to the cut-off"),
 ]
 RFM_FEATURES = [
-    ("rfm", "recency_score", "numeric", "NTILE(5) OVER (ORDER BY recency)"),
-    ("rfm", "frequency_score", "numeric", "NTILE(5) OVER (ORDER BY frequency)"),
-    ("rfm", "monetary_score", "numeric", "NTILE(5) OVER (ORDER BY monetary)"),
-    ("rfm", "rfm_segment", "categorical", "CONCAT(R,F,M scores)"),
-    ("rfm", "customer_lifecycle_segment", "categorical", "CASE statement on RFM scores"),
-    ("rfm", "churn_risk", "categorical", "CASE on recency_days"),
+    ("rfm", "recency_score", "numeric", "fifth by days since the last purchase"),
+    ("rfm", "frequency_score", "numeric", "fifth by number of purchases"),
+    ("rfm", "monetary_score", "numeric", "fifth by revenue"),
+    ("rfm", "rfm_segment", "categorical", "the three scores as one code"),
+    ("rfm", "customer_lifecycle_segment", "categorical", "first matching rule on the three scores"),
+    ("rfm", "churn_risk", "categorical", "band of days since the last purchase"),
 ]
-SOURCE_TABLE = "RAW_CUSTOMER_TRANSACTIONS"
+SOURCE_TABLE = "purchases"
 
 # Registered feature definitions: (group, name, description, type tag, category,
 # refresh frequency). rfm_segment is stored but not registered.
@@ -241,7 +241,7 @@ def store_coverage(current: DataFrame) -> DataFrame:
             .orderBy("feature_group"))
 
 
-def approx_store_coverage(current: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_store_coverage(current: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Exact current rows and a HyperLogLog++ estimate of distinct customers per group."""
     return (current.groupBy("feature_group")
             .agg(F.count(F.lit(1)).alias("feature_count"),

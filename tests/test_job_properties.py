@@ -193,7 +193,7 @@ def test_approx_scores_stay_within_the_error_law(spark):
                                .otherwise(F.pmod(F.xxhash64(F.lit(2), "id"), F.lit(100000)) / 1000.0)
                                .alias("monetary_value"))
     exact = rfm.rfm_scores(df).toPandas().set_index("customer_id")
-    approx = rfm.approx_rfm_scores(df, sample_rows=8000).toPandas().set_index("customer_id")
+    approx = rfm.approx_rfm_scores(df).toPandas().set_index("customer_id")
     differing = 0
     approx = approx.loc[exact.index]
     specs = {"recency_score": ("recency_days", True, False), "frequency_score": ("frequency_count", False, True),
@@ -422,3 +422,16 @@ def test_results_do_not_depend_on_partitioning(spark):
             assert_frames_match(rfm.rfm_features(tx).toPandas(), scores, ["customer_id"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@pytest.mark.parametrize("table, job", [("purchases", jobs.streaming_customer_totals),
+                                        ("store_loads", jobs.streaming_store_current)])
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, table, job):
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, source))
+
+
+def assert_same_rows(one, other):
+    assert one.count() == other.count() > 0
+    assert one.exceptAll(other).isEmpty()
