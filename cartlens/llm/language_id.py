@@ -83,7 +83,7 @@ def phrases(text: str, start: dict) -> int:
     return count
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, dict, float]]:
     """Per language its automaton and the cost of a phrase, which names a place in the sample."""
     return [(lang, suffix_automaton(text), math.log2(len(text) + 2)) for lang, text in samples]
