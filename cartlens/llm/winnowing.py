@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words per hash and hashes per window.
+#: Words per hash and hashes per window, both powers of two.
 GRAM, WINDOW = 4, 8
 #: Longest part of an unbroken string that counts as one word, so that scripts without blanks work too.
 WORD = 16
@@ -25,23 +25,34 @@ def _with(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _over_neighbours(values: Column, width: int, join) -> Column:
+    """``join`` over each run of ``width`` neighbours (a power of two), or over all if there are fewer.
+
+    Runs double in length with each step, so the work grows with the logarithm of ``width``.
+    ``join`` must skip nulls, which stand for values past the end.
+    """
+    step = 1
+    while step < width:
+        values = _with(values, lambda v: F.zip_with(v, F.slice(v, step + 1, F.size(v)), join))
+        step *= 2
+    return _with(values, lambda v: F.slice(v, F.lit(1), F.greatest(F.size(v) - (width - 1), F.lit(1))))
+
+
 def kept_hashes(text: Column) -> Column:
     """The kept hashes with their positions, in order of position; none for a text without words."""
     words = F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(rf"\S{{1,{WORD}}}"), F.lit(0)),
                         lambda w: F.xxhash64(w))
 
-    def grams(hashes: Column) -> Column:
-        count = F.greatest(F.size(hashes) - (GRAM - 1), F.lit(1))
-        return F.transform(F.sequence(F.lit(1), count), lambda i: F.shiftleft(F.shiftrightunsigned(
-            F.xxhash64(F.slice(hashes, i, GRAM)), 24), 24).bitwiseOR(F.lit(_POSITIONS) - (i - 1)))
+    def marked(grams: Column) -> Column:
+        return F.transform(grams, lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 24), 24).bitwiseOR(
+            F.lit(_POSITIONS) - i))
 
-    def smallest(marks: Column) -> Column:
-        count = F.greatest(F.size(marks) - (WINDOW - 1), F.lit(1))
-        return F.array_distinct(F.transform(
-            F.sequence(F.lit(1), count), lambda i: F.array_min(F.slice(marks, i, WINDOW))))
+    def kept(hashes: Column) -> Column:
+        grams = _over_neighbours(hashes, GRAM, lambda a, b: F.xxhash64(a, b))
+        return F.array_distinct(_over_neighbours(marked(grams), WINDOW, lambda a, b: F.least(a, b)))
 
     none = F.array().cast("array<bigint>")
-    return _with(words, lambda h: F.when(F.size(h) == 0, none).otherwise(_with(grams(h), smallest)))
+    return _with(words, lambda h: F.when(F.size(h) == 0, none).otherwise(kept(h)))
 
 
 def fingerprint(kept: Column) -> Column:
