@@ -155,49 +155,56 @@ def customer_features(transactions: DataFrame, demographics: DataFrame,
                          ts_ntz(as_of).alias("feature_created_at"))
 
 
-def _group(transactions: DataFrame, as_of: _dt.datetime, cols: list[str]) -> DataFrame:
-    purchases = purchases_before(transactions, as_of)
-    return _purchase_aggregates(purchases, as_of).select(KEY, *cols)
+def _group(transactions: DataFrame, as_of: _dt.datetime, cols: list[str], sources: list[str]) -> DataFrame:
+    """Some feature columns, computed from the purchase columns ``sources`` alone.
+
+    Only these are read and shuffled. The other columns are NULL, and their aggregates are dropped from the plan.
+    """
+    purchases = purchases_before(transactions, as_of, ["transaction_id", KEY, *sources])
+    unread = {c: F.lit(None).cast(transactions.schema[c].dataType)
+              for c in PURCHASE_COLUMNS if c not in purchases.columns}
+    return _purchase_aggregates(purchases.withColumns(unread), as_of).select(KEY, *cols)
 
 
 def activity_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """Distinct purchases, calendar months and Monday-based weeks per customer."""
-    return _group(transactions, as_of, ACTIVITY)
+    return _group(transactions, as_of, ACTIVITY, ["transaction_date"])
 
 
 def revenue_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """Sum, mean, max, min and sample deviation of net amounts per customer."""
-    return _group(transactions, as_of, REVENUE)
+    return _group(transactions, as_of, REVENUE, ["product_price", "quantity", "discount_percentage"])
 
 
 def product_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """Units, mean units, distinct categories and distinct product names per customer."""
-    return _group(transactions, as_of, PRODUCT)
+    return _group(transactions, as_of, PRODUCT, ["quantity", "product_category", "product_name"])
 
 
 def discount_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """Mean discount, discounted purchases and their share in percent per customer."""
-    return _group(transactions, as_of, DISCOUNT)
+    return _group(transactions, as_of, DISCOUNT, ["discount_percentage"])
 
 
 def engagement_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """Mean session minutes, mean page views and first-purchase flags per customer."""
-    return _group(transactions, as_of, ENGAGEMENT)
+    return _group(transactions, as_of, ENGAGEMENT, ["session_duration_minutes", "page_views", "is_first_purchase"])
 
 
 def preference_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """Most frequent device, payment, category and referral; ties go to the smallest value."""
-    return _group(transactions, as_of, PREFERENCE)
+    return _group(transactions, as_of, PREFERENCE,
+                  ["device_type", "payment_method", "product_category", "referral_source"])
 
 
 def temporal_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """First and last purchase, lifetime days and days since the last purchase."""
-    return _group(transactions, as_of, TEMPORAL)
+    return _group(transactions, as_of, TEMPORAL, ["transaction_date"])
 
 
 def purchase_rate(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """Purchases per lifetime day; NULL when all purchases fall on one day."""
-    return _group(transactions, as_of, RATE)
+    return _group(transactions, as_of, RATE, ["transaction_date"])
 
 
 def demographic_features(transactions: DataFrame, demographics: DataFrame,

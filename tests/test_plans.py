@@ -114,3 +114,10 @@ def test_single_product_generation(spark):
     products = RawTables(spark, data_dir("sf0.001")).products()
     rows = gen.generate_transactions(products, n=500, customers=20, seed=3, single_product=True)
     assert rows.select("product_name").distinct().count() == 1
+
+
+def test_feature_groups_read_only_their_columns(spark, data_root):
+    plan = jobs.activity_features(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    assert scans and all({c.split("#")[0] for c in scan.split(",")} == {"transaction_id", "customer_id", "transaction_date"}
+                         for scan in scans)
