@@ -2,9 +2,11 @@
 
 The data folder holds the raw Parquet tables ``purchases``, ``shoppers``,
 ``products``, ``store_loads`` and ``feature_requests``. Jobs that store
-results write under a fresh folder of the session's warehouse
-(``spark.sql.warehouse.dir``) and return what they read back; the underlying
-plan functions in ``cartlens.plans`` take explicit paths for production use.
+results write under the session's warehouse (``spark.sql.warehouse.dir``), in a
+folder of their own for each data folder, and return what they read back. A rerun
+finds the earlier tables there: it replaces snapshots, appends no load twice, adds
+to logs and registries, and resumes streams. The underlying plan functions in
+``cartlens.plans`` take explicit paths.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from cartlens.plans import runs
 from cartlens.plans import scoring as sc
 from cartlens.plans import store as st
 from cartlens.plans import training as tr
-from cartlens.session import new_run_root
+from cartlens.session import job_root, new_run_root
 from cartlens.sources import generate as gen
 from cartlens.sources import tables as tb
 from cartlens.sources.raw import RawTables
@@ -209,14 +211,14 @@ def log_feature_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one usage-log row per feature request and return the appended rows."""
     raw = RawTables(spark, data_dir)
     log = st.log_feature_access(raw.feature_requests(), st.current_rows(raw.store_loads()))
-    path = st.store_paths(new_run_root(spark, "log_feature_access"))["usage_log"]
+    path = st.store_paths(job_root(spark, "log_feature_access", data_dir))["usage_log"]
     return tb.append_with_checkpoint(log, path)
 
 
 def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every stored feature over current rows and append it to the quality table."""
     quality = st.feature_quality(st.current_rows(_store_rows(spark, data_dir)))
-    path = st.store_paths(new_run_root(spark, "feature_quality"))["quality_metrics"]
+    path = st.store_paths(job_root(spark, "feature_quality", data_dir))["quality_metrics"]
     stamped = quality.withColumn("check_timestamp", ts_ntz(defaults.AS_OF))
     return tb.append_with_checkpoint(stamped, path).drop("check_timestamp")
 
@@ -226,7 +228,7 @@ def serve_feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     requests = raw.feature_requests()
     served = tb.checkpointed(st.serve_requests(requests, raw.store_loads()))
-    path = st.store_paths(new_run_root(spark, "serve_feature_requests"))["usage_log"]
+    path = st.store_paths(job_root(spark, "serve_feature_requests", data_dir))["usage_log"]
     tb.append_table(st.served_usage_log(requests, served), path)
     return served
 
@@ -249,19 +251,19 @@ def clustered_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_aggregation_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the six aggregation, behavioral and temporal features into an empty store."""
-    store = st.FeatureStore(spark, st.store_paths(new_run_root(spark, "load_aggregation"))["feature_store"])
+    """Load the six aggregation, behavioral and temporal features into the job's own store; a rerun adds nothing."""
+    store = st.FeatureStore(spark, st.store_paths(job_root(spark, "load_aggregation", data_dir))["feature_store"])
     long_rows = st.aggregation_load_rows(customer_features_table(spark, data_dir))
-    appended = store.append_load(st.prepare_load(long_rows, store.rows(), defaults.AS_OF, "feature_job"))
-    return st.load_view(appended)
+    load = st.prepare_load(long_rows, store.rows(), defaults.AS_OF, "feature_job")
+    return st.load_view(store.append_load(load, defaults.AS_OF))
 
 
 def load_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the six RFM features into an empty store."""
-    store = st.FeatureStore(spark, st.store_paths(new_run_root(spark, "load_rfm"))["feature_store"])
+    """Load the six RFM features into the job's own store; a rerun adds nothing."""
+    store = st.FeatureStore(spark, st.store_paths(job_root(spark, "load_rfm", data_dir))["feature_store"])
     long_rows = st.rfm_load_rows(rfm_feature_table(spark, data_dir))
-    appended = store.append_load(st.prepare_load(long_rows, store.rows(), defaults.AS_OF, "feature_job"))
-    return st.load_view(appended)
+    load = st.prepare_load(long_rows, store.rows(), defaults.AS_OF, "feature_job")
+    return st.load_view(store.append_load(load, defaults.AS_OF))
 
 
 # --- training data -----------------------------------------------------------
@@ -294,7 +296,7 @@ def _training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training dataset (stored matrix, computed features, labels) and read it back."""
-    ws = runs.Workspace(new_run_root(spark, "training_dataset"))
+    ws = runs.Workspace(job_root(spark, "training_dataset", data_dir))
     return tb.snapshot_table(_training_dataset(spark, data_dir), ws.path("training", "training_dataset"))
 
 
@@ -310,7 +312,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket and split of every customer; stores the train and test sets."""
     split = _split(spark, data_dir)
-    ws = runs.Workspace(new_run_root(spark, "hash_split"))
+    ws = runs.Workspace(job_root(spark, "hash_split", data_dir))
     tb.snapshot_table(tr.train_rows(split), ws.path("training", "train_set"))
     tb.snapshot_table(tr.test_rows(split), ws.path("training", "test_set"))
     return split.select("customer_id", "bucket", "split")
@@ -345,7 +347,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based class and confidence of every test customer, stored and read back."""
-    ws = runs.Workspace(new_run_root(spark, "rule_predictions"))
+    ws = runs.Workspace(job_root(spark, "rule_predictions", data_dir))
     return tb.snapshot_table(_predictions(spark, data_dir), ws.path("models", "predictions"))
 
 
@@ -384,14 +386,14 @@ def register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _split(spark, data_dir)
     train, test = tr.train_rows(split), tr.test_rows(split)
     metrics = sc.model_metrics(sc.confusion_matrix(sc.rule_predictions(test, defaults.AS_OF)))
-    ws = runs.Workspace(new_run_root(spark, "register_model"))
+    ws = runs.Workspace(job_root(spark, "register_model", data_dir))
     row = runs.append_registry_row(spark, sc.registry_row(metrics, train, test, defaults.AS_OF), ws)
     return row.select(*sc.REGISTRY_COLUMNS)
 
 
 def fit_high_value_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic regression on the train set and score the test set."""
-    ws = runs.Workspace(new_run_root(spark, "fit_high_value_classifier"))
+    ws = runs.Workspace(job_root(spark, "fit_high_value_classifier", data_dir))
     split = _split(spark, data_dir)
     tb.snapshot_table(tr.train_rows(split), ws.path("training", "train_set"))
     tb.snapshot_table(tr.test_rows(split), ws.path("training", "test_set"))
@@ -407,26 +409,26 @@ _REGISTRY_RESULT = ["model_name", "model_type", "model_version", "features_used"
 
 def prepare_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed raw tables and report rows, keys and time range per table."""
-    return runs.prepare_raw_data(spark, data_dir, runs.Workspace(new_run_root(spark, "prepare_raw_data")))
+    return runs.prepare_raw_data(spark, data_dir, runs.Workspace(job_root(spark, "prepare_raw_data", data_dir)))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the customer feature table."""
     raw = RawTables(spark, data_dir)
-    ws = runs.Workspace(new_run_root(spark, "customer_features"))
+    ws = runs.Workspace(job_root(spark, "customer_features", data_dir))
     return runs.store_customer_features(spark, raw.transactions(), raw.demographics(), ws, defaults.AS_OF)
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the RFM feature table."""
-    ws = runs.Workspace(new_run_root(spark, "rfm_features"))
+    ws = runs.Workspace(job_root(spark, "rfm_features", data_dir))
     return runs.store_rfm_features(spark, rfm_base(spark, data_dir), ws, defaults.AS_OF)
 
 
 def populate_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a new load after the delivered store history and return it."""
     raw = RawTables(spark, data_dir)
-    ws = runs.Workspace(new_run_root(spark, "populate_feature_store"))
+    ws = runs.Workspace(job_root(spark, "populate_feature_store", data_dir))
     as_of = defaults.PUBLISH_AS_OF
     features = runs.store_customer_features(spark, raw.transactions(), raw.demographics(), ws, as_of)
     rfm_rows = runs.store_rfm_features(spark, rfm.rfm_base_from_features(features), ws, as_of)
@@ -437,7 +439,7 @@ def populate_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training dataset and its train and test sets; return each customer's split."""
     raw = RawTables(spark, data_dir)
-    ws = runs.Workspace(new_run_root(spark, "build_training_sets"))
+    ws = runs.Workspace(job_root(spark, "build_training_sets", data_dir))
     features = runs.store_customer_features(spark, raw.transactions(), raw.demographics(), ws, defaults.AS_OF)
     store = ws.store(spark, [raw.store_loads()])
     return runs.build_training_sets(spark, store, features, ws, defaults.AS_OF)
@@ -446,7 +448,7 @@ def build_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sets, score the test set with the rules and register the result."""
     raw = RawTables(spark, data_dir)
-    ws = runs.Workspace(new_run_root(spark, "score_and_register"))
+    ws = runs.Workspace(job_root(spark, "score_and_register", data_dir))
     features = runs.store_customer_features(spark, raw.transactions(), raw.demographics(), ws, defaults.AS_OF)
     store = ws.store(spark, [raw.store_loads()])
     runs.build_training_sets(spark, store, features, ws, defaults.AS_OF)
@@ -455,7 +457,7 @@ def score_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to a registered rule model, with a new store load, in one run."""
-    ws = runs.Workspace(new_run_root(spark, "end_to_end_run"))
+    ws = runs.Workspace(job_root(spark, "end_to_end_run", data_dir))
     return runs.end_to_end(spark, data_dir, ws, defaults.PUBLISH_AS_OF).select(*_REGISTRY_RESULT)
 
 
@@ -496,7 +498,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shopper profiles as a named table, replacing any earlier one, and read it back."""
-    path = runs.Workspace(new_run_root(spark, "snapshot_table")).path("tables", "shoppers")
+    path = runs.Workspace(job_root(spark, "snapshot_table", data_dir)).path("tables", "shoppers")
     return tb.snapshot_table(RawTables(spark, data_dir).demographics(), path)
 
 
@@ -518,6 +520,10 @@ def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------
 
+#: Most files that a stream takes up in one micro-batch.
+FILES_PER_BATCH = 1_000
+
+
 def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     """Folder and file name pattern from which a table stored as a folder or as one file is streamed."""
     path = f"{data_dir}/{table}.parquet"
@@ -528,21 +534,21 @@ def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str,
 
 def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the purchase feed into per-customer totals and return the final table."""
-    ws = runs.Workspace(new_run_root(spark, "streaming_customer_totals"))
+    ws = runs.Workspace(job_root(spark, "streaming_customer_totals", data_dir))
     source, pattern = _stream_source(spark, data_dir, "purchases")
     query = stream_totals.start_totals(spark, source, ws.path("streams", "customer_totals"),
                                        ws.path("streams", "customer_totals_checkpoint"),
-                                       defaults.AS_OF, pattern=pattern)
+                                       defaults.AS_OF, files_per_batch=FILES_PER_BATCH, pattern=pattern)
     query.awaitTermination()
     return stream_totals.read_totals(spark, ws.path("streams", "customer_totals"), defaults.AS_OF)
 
 
 def streaming_store_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream store loads into a current-value table and return it."""
-    ws = runs.Workspace(new_run_root(spark, "streaming_store_current"))
+    ws = runs.Workspace(job_root(spark, "streaming_store_current", data_dir))
     source, pattern = _stream_source(spark, data_dir, "store_loads")
     query = stream_current.start_current(spark, source, ws.path("streams", "store_current"),
                                          ws.path("streams", "store_current_checkpoint"),
-                                         pattern=pattern)
+                                         files_per_batch=FILES_PER_BATCH, pattern=pattern)
     query.awaitTermination()
     return stream_current.read_store_current(spark, ws.path("streams", "store_current"))

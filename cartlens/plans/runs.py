@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens import defaults
-from cartlens.functions.columns import ts_ntz
 from cartlens.plans import features as fe
 from cartlens.plans import rfm
 from cartlens.plans import scoring as sc
 from cartlens.plans import store as st
 from cartlens.plans import training as tr
 from cartlens.sources.raw import RawTables
-from cartlens.sources.tables import append_table, path_exists, snapshot_table
+from cartlens.sources.tables import append_table, checkpointed, path_exists, read_table, snapshot_table
 
 
 class Workspace:
@@ -88,10 +87,9 @@ def publish_load(spark: SparkSession, store: st.FeatureStore, customer_features:
     """
     long_rows = st.aggregation_load_rows(customer_features).unionByName(st.rfm_load_rows(rfm_features))
     prior = store.rows()
-    store.append_load(st.prepare_load(long_rows, prior, as_of, user))
+    load = store.append_load(st.prepare_load(long_rows, prior, as_of, user), as_of)
     st.refresh_registry(spark, ws.path("store", "feature_registry"), as_of)
     snapshot_table(st.store_coverage(st.current_rows(store.rows())), ws.path("reports", "store_coverage"))
-    load = spark.read.parquet(store.path).where(F.col("valid_from") == ts_ntz(as_of))
     return st.load_view(load)
 
 
@@ -119,8 +117,8 @@ def score_and_register(spark: SparkSession, ws: Workspace, as_of: _dt.datetime)
     Also stores the predictions (replacing earlier ones), the metric summary
     and the feature importance. Returns the appended registry row.
     """
-    train = spark.read.parquet(ws.path("training", "train_set"))
-    test = spark.read.parquet(ws.path("training", "test_set"))
+    train = read_table(spark, ws.path("training", "train_set"))
+    test = read_table(spark, ws.path("training", "test_set"))
     predictions = snapshot_table(sc.rule_predictions(test, as_of), ws.path("models", "predictions"))
     metrics = sc.model_metrics(sc.confusion_matrix(predictions))
     snapshot_table(sc.metrics_summary(metrics), ws.path("reports", "metrics_summary"))
@@ -130,7 +128,6 @@ def score_and_register(spark: SparkSession, ws: Workspace, as_of: _dt.datetime)
 
 def append_registry_row(spark: SparkSession, row: DataFrame, ws: Workspace) -> DataFrame:
     """Append a registry row (earlier rows kept) and return it as stored."""
-    from cartlens.sources.tables import checkpointed
     fixed = checkpointed(row)
     append_table(fixed, ws.path("models", "registry"))
     return fixed
@@ -157,8 +154,8 @@ def end_to_end(spark: SparkSession, data_dir: str, ws: Workspace,
 def fit_and_register_classifier(spark: SparkSession, ws: Workspace, as_of: _dt.datetime,
                                 seed: int = 7) -> DataFrame:
     """Fit the classifier on the stored train set, save it, score the test set and register it."""
-    train = spark.read.parquet(ws.path("training", "train_set"))
-    test = spark.read.parquet(ws.path("training", "test_set"))
+    train = read_table(spark, ws.path("training", "train_set"))
+    test = read_table(spark, ws.path("training", "test_set"))
     model = sc.fit_classifier(train, seed)
     sc.save_model(model, ws.path("models", "high_value_classifier"))
     scored = snapshot_table(sc.score_classifier(model, test), ws.path("models", "classifier_predictions"))

@@ -11,6 +11,7 @@ from cartlens import defaults
 from cartlens.functions import rules
 from cartlens.functions.columns import round_half_up, ts_ntz
 from cartlens.plans.training import INDICATOR_COLUMNS, KEY, NUMERIC_FEATURES
+from cartlens.sources.tables import new_version
 
 # The six features whose correlation with the label is reported and registered.
 IMPORTANCE_FEATURES = ["recency_score", "frequency_score", "monetary_score", "total_revenue",
@@ -167,4 +168,5 @@ def score_classifier(model, rows: DataFrame) -> DataFrame:
 
 
 def save_model(model, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save the fitted model as the newest version at ``path``; earlier ones are kept."""
+    model.write().save(new_version(path))

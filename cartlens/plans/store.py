@@ -115,17 +115,17 @@ class FeatureStore:
             out = out.unionByName(p)
         return out
 
-    def append_load(self, rows: DataFrame) -> DataFrame:
-        """Append store rows whose (key, valid_from) the store does not hold yet.
+    def append_load(self, rows: DataFrame, as_of: _dt.datetime) -> DataFrame:
+        """Append the load taken at ``as_of``, but for rows whose key already has one of that time.
 
-        Returns the rows actually appended. Reappending a load is a no-op, so
-        a rerun after a stop never duplicates it. The new rows are clustered
-        by customer and group for lookups.
+        Returns the whole load as stored. Reappending it is a no-op, so a rerun
+        after a stop never duplicates it. Only stored rows of the same time are
+        compared. The new rows are clustered by customer and group for lookups.
         """
-        existing = self.rows().select(*KEY, "valid_from").distinct()
-        fresh = materialize(rows.join(existing, KEY + ["valid_from"], "left_anti"))
+        existing = self.rows().where(F.col("valid_from") == ts_ntz(as_of)).select(*KEY)
+        fresh = materialize(rows.join(existing, KEY, "left_anti"))
         clustered_write(fresh, self.path, ["customer_id", "feature_group"], mode="append")
-        return fresh
+        return self.spark.read.parquet(self.path).where(F.col("valid_from") == ts_ntz(as_of))
 
 
 def copy_preference() -> list[Column]:

@@ -8,6 +8,7 @@ fresh temporary folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -80,13 +81,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """The session's table folder, ``spark.sql.warehouse.dir``, as a plain path."""
+    """The session's table folder, ``spark.sql.warehouse.dir``.
+
+    A cluster session has to name one: the default lies under the working
+    directory of one machine, where executors would each write to their own disk.
+    """
     path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
+    if not _is_local(spark) and path.removeprefix("file:").rstrip("/") == os.path.abspath("spark-warehouse"):
+        raise RuntimeError("set spark.sql.warehouse.dir to a shared folder before running cartlens jobs")
     return path
 
 
+def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder under the warehouse where a job keeps its tables for one data folder.
+
+    It is the same on every run, so a job finds what it stored before.
+    """
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(warehouse_dir(spark), "cartlens_jobs", f"{job}-{source}")
+
+
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder for the tables of one job run, under the warehouse."""
     return os.path.join(warehouse_dir(spark), "cartlens_runs", f"{label}-{uuid.uuid4().hex[:12]}")

@@ -1,15 +1,16 @@
-"""Table sinks: replace-on-write snapshots, appends with defaults, clustered writes.
+"""Table sinks: versioned snapshots, appends with defaults, clustered writes.
 
 Tables are Parquet folders addressed by path, so they work on any shared file
-system Spark can write to. A replacing write never targets a folder that the
-same plan reads: the result is first cut from its lineage with a reliable
-checkpoint.
+system Spark can write to. Nothing stored is ever removed here: a table that is
+replaced gets a new version beside the old ones, and readers take the newest
+complete version.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,21 +34,36 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
 
 
+def new_version(path: str) -> str:
+    """A folder for the next version of what is kept at ``path``; later names sort last."""
+    return os.path.join(path, f"version-{time.time_ns():020d}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest version at ``path`` whose write was completed."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(path, "version-*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return max(status.getPath().getParent().toString() for status in found)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The newest version of a table written by ``snapshot_table``."""
+    return spark.read.parquet(latest_version(spark, path))
 
 
 def snapshot_table(df: DataFrame, path: str) -> DataFrame:
-    """Materialise ``df`` as the table at ``path``, replacing any earlier table, and read it back.
+    """Store ``df`` as the table at ``path``, in place of any earlier table, and read it back.
 
-    Running it twice leaves the same table, not twice the rows.
+    Running it twice leaves the same table, not twice the rows. ``df`` may read
+    the table it replaces, and a write that stops midway leaves the old one in
+    force. Superseded versions stay until the owner of the folder removes them.
     """
-    spark = df.sparkSession
-    source = df
-    if path_exists(spark, path):
-        source = materialize(df)
-    source.write.mode("overwrite").parquet(path)
-    return read_table(spark, path)
+    version = new_version(path)
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -98,7 +114,7 @@ def append_with_defaults(rows: DataFrame, path: str, load_time: _dt.datetime,
     return filled
 
 
-def clustered_write(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
+def clustered_write(df: DataFrame, path: str, keys: list[str], mode: str = "error",
                     partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted on ``keys``.
 

@@ -1,10 +1,10 @@
 """An updatable table on plain Parquet: an append-only change log read as latest-per-key.
 
-Each micro-batch's updated rows go to their own ``batch_id=N`` folder, written
-in overwrite mode, so a batch replayed after a failure replaces its own
-output instead of duplicating it (exactly-once together with the stream
-checkpoint). Readers take, per key, the row of the highest batch. Nothing is
-ever rewritten in place, so an update costs only the size of the changes.
+Each micro-batch's updated rows go to their own ``batch_id=N`` folder. Readers
+take, per key, one row of the highest batch, so a batch replayed after a failure
+adds equal rows and changes no result (exactly-once together with the stream
+checkpoint). Nothing is ever rewritten in place, so an update costs only the size
+of the changes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 def batch_writer(path: str):
     """A ``foreachBatch`` function appending each batch's rows under its batch number."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(path, f"batch_id={batch_id}"))
     return write
 
 

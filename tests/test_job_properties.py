@@ -17,7 +17,7 @@ from cartlens.plans import rfm, runs, scoring as sc, store as st, store_sql, tra
 from cartlens.sources import generate as gen
 from cartlens.sources import schemas
 from cartlens.sources.raw import RawTables
-from cartlens.sources.tables import clustered_write
+from cartlens.sources.tables import clustered_write, read_table
 from cartlens.streaming import store_current, totals
 from tests.helpers import assert_frames_match, data_dir, run_duckdb
 
@@ -338,7 +338,7 @@ def test_raw_tables_and_snapshots_are_replaced_on_rerun(spark, scratch):
     first = runs.prepare_raw_data(spark, where, ws).toPandas()
     second = runs.prepare_raw_data(spark, where, ws).toPandas()
     assert_frames_match(second, first, ["table_name"])
-    assert spark.read.parquet(ws.path("raw", "purchases")).count() == RawTables(spark, where).transactions().count()
+    assert read_table(spark, ws.path("raw", "purchases")).count() == RawTables(spark, where).transactions().count()
     from cartlens.sources.tables import snapshot_table
     shoppers = RawTables(spark, where).demographics()
     path = ws.path("tables", "shoppers")
