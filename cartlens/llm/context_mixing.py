@@ -8,8 +8,10 @@ weights that a gate picks by how often the longest contexts were seen. The weigh
 are learned online from training texts that the tables have not seen, and a last
 adaptive table corrects the mixed probability where it was too sure or too timid.
 
-Contexts end where a word begins, so a word costs the same wherever it stands and
-is scored once for the whole corpus.
+These contexts end where a word begins, so a word is spelled at the same cost
+wherever it stands and is priced once for the whole corpus. What the words before it
+tell is mixed in per place: a share of the probability goes to the word that mostly
+followed the same two words in training.
 """
 
 from __future__ import annotations
@@ -25,10 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.frames import key_type
+from cartlens.llm.word_context import END, learn_followers, measure_trust, tokens
 from cartlens.session import materialize
 
-END = b"\n"
-
 #: Letters known to each predictor; 0 stands for the whole word so far.
 ORDERS = (1, 2, 3, 4, 5, 0)
 #: Entries of a predictor's table, as a power of two.
@@ -48,11 +49,6 @@ _AT_ONCE = 4_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words with A-Z in lower case, and the end mark."""
-    return [*(text or "").encode().lower().split(), END]
-
-
 def _bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Table entries (predictor by bit), bits, their places in the byte and their words."""
     ended = [w if w == END else w + b" " for w in words]
@@ -284,8 +280,18 @@ def score_texts(docs: DataFrame, role: Column, key: str = "doc_id", text: str =
         {w: i for i, w in enumerate(map(bytes, common["word"]))},
         common[["base", "model"]].assign(known=common["count"] > 0).to_numpy(np.float64)))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spelled(own: list[bytes]) -> np.ndarray:
         place, values = prices.value
+        numbers = np.fromiter((place.get(w, -1) for w in own), np.int64, len(own))
+        return np.where(numbers < 0, -np.inf, values[numbers, 1]) if len(values) else np.full(len(own), -np.inf)
+
+    followers = learn_followers(rows.filter("role = 'learn'"))
+    untried = spark.sparkContext.broadcast(followers)
+    followers.trust = measure_trust(rows.filter("role = 'tune'"), lambda: untried.value, spelled)
+    context = spark.sparkContext.broadcast(followers)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (place, values), ahead = prices.value, context.value
         row = TaskContext.get().partitionId() << 40
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
@@ -295,27 +301,34 @@ def score_texts(docs: DataFrame, role: Column, key: str = "doc_id", text: str =
                     row += 1
                     own = tokens(value.as_py())
                     numbers = np.array([place.get(w, -1) for w in own], np.int64)
-                    other = np.flatnonzero(numbers < 0).tolist()
-                    rare += [(row, own[i]) for i in other]
-                    base, score, known = values[numbers[numbers >= 0]].sum(axis=0).tolist()
+                    levels, hit = ahead.foresee(own)
+                    share, common = ahead.trust[levels], numbers >= 0
+                    hit &= share > 0
+                    base, _, known = values[numbers[common]].sum(axis=0).tolist()
+                    chance = 1 - share
+                    chance[common] *= 10 ** values[numbers[common], 1]
+                    chance[~common & hit] = 0
+                    score = float(np.log10(chance + share * hit).sum())
+                    rare += [(row, own[i], not hit[i]) for i in np.flatnonzero(~common).tolist()]
                     sums.append((row, len(own), sum(map(len, own)) + len(own) - 2, int(known), base, score))
                 none = len(rare)
                 columns = [c + (None,) * none for c in zip(*sums, strict=True)]
-                columns[0] = columns[0][:len(sums)] + tuple(r for r, _ in rare)
+                columns[0] = columns[0][:len(sums)] + tuple(r for r, _, _ in rare)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array([None] * len(sums) + [w for _, w in rare], pa.binary()),
+                    [pa.array(columns[0], pa.int64()), pa.array([None] * len(sums) + [w for _, w, _ in rare], pa.binary()),
+                     pa.array([None] * len(sums) + [s for _, _, s in rare], pa.bool_()),
                      pa.array(batch["key"].to_pylist() + [None] * none, batch.schema.field("key").type),
                      pa.array(batch["role"].to_pylist() + [None] * none, pa.string()),
                      *(pa.array(c, t) for c, t in zip(columns[1:], [pa.int64()] * 3 + [pa.float64()] * 2, strict=True))],
-                    names=["row", "word", "key", "role", "n_tokens", "n_bytes", "known", "base", "model"])
+                    names=["row", "word", "spelled", "key", "role", "n_tokens", "n_bytes", "known", "base", "model"])
 
     added = materialize(rows.mapInArrow(
-        add, f"row long, word binary, key {key_type(docs, key)}, role string, n_tokens long, n_bytes long, "
+        add, f"row long, word binary, spelled boolean, key {key_type(docs, key)}, role string, n_tokens long, n_bytes long, "
              "known long, base double, model double"))
-    rest = (added.filter("word is not null").select("row", "word").join(priced.filter(~frequent), "word")
+    rest = (added.filter("word is not null").select("row", "word", "spelled").join(priced.filter(~frequent), "word")
             .groupBy("row").agg(F.sum((F.col("count") > 0).cast("long")).alias("more_known"),
-                                F.sum("base").alias("more_base"), F.sum("model").alias("more_model")))
-    total = added.filter("word is null").drop("word").join(rest, "row", "left").fillna(
+                                F.sum("base").alias("more_base"), F.sum(F.when(F.col("spelled"), F.col("model"))).alias("more_model")))
+    total = added.filter("word is null").drop("word", "spelled").join(rest, "row", "left").fillna(
         0, ["more_known", "more_base", "more_model"])
     score = F.col("model") + F.col("more_model")
     return total.select(

@@ -19,6 +19,7 @@ from cartlens.llm.simhash import near_duplicates
 from cartlens.llm.token_store import lookup, read_token_store, write_token_store
 from cartlens.llm.tokens import Encoder, vocabulary
 from cartlens.llm.winnowing import fingerprint, kept_hashes, likeness
+from cartlens.llm.word_context import strongest
 
 LONG = "one two three four five six seven eight nine ten " * 300
 #: Null, empty, blank and very long texts, a repeated row and a repeated key.
@@ -153,6 +154,24 @@ def test_language_model_counts_and_probabilities(spark):
     assert found[1].score / found[1].n_tokens > found[98].score / found[98].n_tokens
 
 
+def test_language_model_knows_phrases(spark):
+    draw = np.random.default_rng(5)
+    words = [f"w{n}" for n in range(400)]
+    phrase = list(draw.choice(words, 30, replace=False))
+    rows = [(i, " ".join([*draw.choice(words, 20), *phrase, *draw.choice(words, 20)])) for i in range(60)]
+    rows += [(98, " ".join(phrase)), (99, " ".join(phrase[::-1]))]
+    role = F.when(F.col("doc_id") >= 98, "held out").when(F.col("doc_id") % 5 == 0, "tune").otherwise("learn")
+    found = {r.doc_id: r for r in score_texts(frame(spark, rows), role).collect()}
+    assert found[98].base_score == pytest.approx(found[99].base_score)
+    assert found[98].score > 0.3 * found[99].score
+
+
+def test_followers_are_the_most_frequent_words():
+    slots, words, counts = strongest(np.array([3, 3, 3, 7], np.uint32), np.array([5, 9, 5, 1], np.uint32),
+                                     np.array([2, 3, 2, 1]))
+    assert (slots.tolist(), words.tolist(), counts.tolist()) == ([3, 7], [5, 1], [4, 1])
+
+
 def test_chats_are_rebuilt_and_read_back(spark):
     # made up: a log with a streamed, an edited and a regenerated message, and a text that imitates markers
     events = [
