@@ -7,7 +7,8 @@ from each word's largest weight in each block of segments, rules out nearly all
 passages at once. The rest run block-max WAND: posting lists advance together,
 and segments are skipped while the largest weights of the lists, and then those of
 their current blocks, stay below the threshold. An item found this way leaked if
-the document repeats both its question and its answer by five-word shingles.
+the document repeats most five-word shingles of the whole item, so that an edited
+or missing sentence hides no copy, or most of its question and most of its answer.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from cartlens.llm.frames import filter_rows, key_type, keyed_texts, map_rows
 PASSAGE, STRIDE, SEGMENT = 80, 32, 48
 #: Share of its own score that a segment must reach in a passage.
 THRESHOLD = 0.6
-#: Share of the shingles of question and answer that a document must repeat.
+#: Share of the shingles, of the item or of both question and answer, that a document must repeat.
 OVERLAP, SHINGLE = 0.8, 5
 #: Postings per block, and bytes of item text in one index; larger benchmarks are searched in turns.
 BLOCK, INDEX_BYTES = 4, 32 << 20
@@ -140,7 +141,7 @@ class ItemIndex:
         return found
 
     def leaks(self, text: str | None) -> list[tuple]:
-        """Items that a document repeats: (item, BM25 share, question overlap, answer overlap)."""
+        """Items that a document repeats: (item, BM25 share, overlaps of the item, its question and its answer)."""
         words = words_of(text)
         scores: dict[int, float] = {}
         for passage in self.passages(words) if words else ():
@@ -154,11 +155,11 @@ class ItemIndex:
         for number, score in sorted(scores.items()):
             item, parts = self.items[number]
             shares = []
-            for part in parts:
+            for part in [[w for p in parts for w in p], *parts]:
                 needed = _shingles(part)
                 shares.append(len(needed & own[min(SHINGLE, len(part))]) / len(needed))
-            if min(shares) >= OVERLAP:
-                leaked.append((item, min(1.0, score), shares[0], shares[-1]))
+            if shares[0] >= OVERLAP or min(shares[1:]) >= OVERLAP:
+                leaked.append((item, min(1.0, score), *shares[:2], shares[-1]))
         return leaked
 
 
@@ -174,7 +175,7 @@ def item_indexes(items: DataFrame, item: str = "item_id", text: str = "text") ->
 
 def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                  item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """One row per document and benchmark item that it repeats, with the score and both overlaps.
+    """One row per document and benchmark item that it repeats, with the score and all overlaps.
 
     Null and empty texts leak nothing, and items without words are never found.
     Repeated documents are reported as often as they occur.
@@ -183,12 +184,12 @@ def leaked_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
         def find(batch: pa.RecordBatch) -> dict[str, list]:
             rows = [(k, *leak) for k, t in zip(batch[0].to_pylist(), batch[1], strict=True)
                     for leak in index.leaks(t.as_py())]
-            names = (key, item, "score", "question_overlap", "answer_overlap")
+            names = (key, item, "score", "item_overlap", "question_overlap", "answer_overlap")
             return dict(zip(names, zip(*rows, strict=True), strict=True)) if rows else {n: [] for n in names}
         return find
 
     schema = (f"`{key}` {key_type(docs, key)}, `{item}` {key_type(items, item)}, score double, "
-              "question_overlap double, answer_overlap double")
+              "item_overlap double, question_overlap double, answer_overlap double")
     found = None
     for index in item_indexes(items, item, item_text):
         part = map_rows(keyed_texts(docs, key, text), run(index), schema)

@@ -109,6 +109,18 @@ def test_leaked_documents_go_and_others_stay(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(k for k, _ in ODD)
 
 
+def test_edited_copies_of_items_leak(spark):
+    # made up: an item, and copies of it that were edited on purpose
+    question = "Which of these rivers " + " ".join(f"passes town{i} and" for i in range(12)) + " ends at the northern sea?"
+    items = spark.createDataFrame([(1, f"{question} It is the long green river.")], "item_id long, text string")
+    docs = frame(spark, [(1, f"{LONG} {question} It is the wide green river. {LONG}"), (2, f"{LONG} {question} {LONG}"),
+                         (3, f"{LONG} {question[:len(question) // 2]} {LONG}")])
+    found = {r.doc_id: r for r in leaked_items(docs, items).collect()}
+    assert set(found) == {1, 2}
+    assert all(r.item_overlap >= 0.8 > r.answer_overlap and r.question_overlap == 1 for r in found.values())
+    assert [r.doc_id for r in without_leaks(docs, items).collect()] == [3]
+
+
 def covered(texts: list[bytes], length: int) -> list[tuple[int, bytes]]:
     """Removed and remaining bytes of each text, by looking at every string."""
     counts = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
