@@ -2,16 +2,19 @@
 
 Documents longer than a sequence are cut; all pieces but the first are full.
 Pieces are dealt at random into groups of bounded size. Each group is packed
-best-fit, largest first, and then improved by local search: the emptiest bin
-gives its pieces away by moves and by one-for-one and two-for-one exchanges,
-each of which raises the sum of squared fills, until it is empty. A group stops
-when its number of bins equals the least that its tokens need.
+best-fit, largest first, and then improved by local search: bins exchange up to two
+pieces for up to two others, or for none, whenever that raises the sum of squared
+fills. Bins are indexed by their room and the lengths they could give, so a fitting
+partner is found directly among all of them. A group stops when no exchange is left,
+or when its number of bins equals the least that its tokens need.
 """
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,6 @@ from cartlens.session import materialize
 
 #: Pieces packed together by one task.
 GROUP_PIECES = 50_000
-#: Emptiest bins that the local search tries to dissolve, and fullest partner bins it looks at for each.
-EMPTIED, PARTNERS = 200, 2_000
 
 
 def cut_points(tokens: int, size: int) -> list[int]:
@@ -79,45 +80,106 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(giver: list[int], taker: list[int], room: int, lengths: list[int]):
-    """The change that fills ``taker`` most: items that leave ``giver`` and items it gets back."""
-    best, change = 0, None
-    ones_back, ones_out = [(), *((y,) for y in taker)], [(x,) for x in giver]
-    options = itertools.chain(
-        itertools.product(ones_out, ones_back),
-        itertools.product(ones_out, itertools.combinations(taker, 2)),
-        itertools.product(itertools.combinations(giver, 2), ones_back))
-    for out, back in options:
-        gain = sum(lengths[x] for x in out) - sum(lengths[y] for y in back)
-        if best < gain <= room:
-            best, change = gain, (out, back)
-            if best == room:
-                break
-    return best, change
+def _choices(items: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """At most two of these items for every total length that so few can have."""
+    by_length: dict[int, list[int]] = {}
+    for item in items:
+        by_length.setdefault(lengths[item], []).append(item)
+    few = [item for same in by_length.values() for item in same[:2]]
+    totals: dict[int, tuple[int, ...]] = {0: ()}
+    for chosen in itertools.chain(((i,) for i in few), itertools.combinations(few, 2)):
+        totals.setdefault(sum(lengths[i] for i in chosen), chosen)
+    return totals
+
+
+class _Underfull:
+    """Bins with room, found by their room and by the total length of up to two of their items."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.holders: dict[tuple[int, int], set[int]] = {}
+        #: Rooms of the bins as bits, by the total of the chosen items, and by that total plus the room.
+        self.by_total, self.by_reach = [0] * (size + 1), [0] * (size + 1)
+
+    def add(self, number: int, room: int, totals: Iterable[int]) -> None:
+        for total in totals:
+            self.holders.setdefault((total, room), set()).add(number)
+            self.by_total[total] |= 1 << room
+            self.by_reach[total + room] |= 1 << room
+
+    def remove(self, number: int, room: int, totals: Iterable[int]) -> None:
+        for total in totals:
+            holders = self.holders[total, room]
+            holders.remove(number)
+            if not holders:
+                del self.holders[total, room]
+                self.by_total[total] &= ~(1 << room)
+                self.by_reach[total + room] &= ~(1 << room)
+
+    def exchange(self, room: int, totals: Iterable[int]) -> tuple[int, int, int] | None:
+        """How a bin with this ``room`` and these ``totals`` can raise the squared fill most.
+
+        Returns the total that leaves the bin, the total it gets back and the partner;
+        nothing if no exchange raises the squared fill.
+        """
+        best, found = 0, None
+        for out in totals:
+            for left in range(room):  # the partner gains, and ``left`` tokens of its room remain
+                if out * (room - left) <= best:
+                    break
+                other = self.by_reach[out + left].bit_length() - 1
+                if (other - left) * (room - left) > best:
+                    best, found = (other - left) * (room - left), (out, out + left - other, other)
+            for left in range(room):  # the bin itself gains, and ``left`` tokens of its room remain
+                if (self.size - room - out) * (room - left) <= best:
+                    break
+                other = self.by_total[out + room - left].bit_length() - 1
+                if (other - left) * (room - left) > best:
+                    best, found = (other - left) * (room - left), (out, out + room - left, other)
+        return found and (*found[:2], next(iter(self.holders[found[1:]])))
 
 
 def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
-    """Dissolve the emptiest bins by moves and exchanges that raise the squared fill."""
+    """Exchange items, emptiest bins first, until nothing raises the squared fill or no bin can be saved."""
     fill = [sum(lengths[i] for i in b) for b in bins]
-    least = -(-sum(fill) // size)
-    used = len(bins)
-    for emptied in sorted(range(len(bins)), key=lambda b: fill[b])[:EMPTIED]:
-        if used <= least:
-            break
-        partners = [b for b in range(len(bins)) if b != emptied and 0 < fill[b] < size]
-        for other in sorted(partners, key=lambda b: -fill[b])[:PARTNERS]:
-            while bins[emptied] and fill[other] >= fill[emptied]:
-                gain, change = _exchange(bins[emptied], bins[other], size - fill[other], lengths)
-                if not change:
-                    break
-                out, back = change
-                bins[emptied] = [i for i in bins[emptied] if i not in out] + list(back)
-                bins[other] = [i for i in bins[other] if i not in back] + list(out)
-                fill[emptied] -= gain
-                fill[other] += gain
-            if not bins[emptied]:
-                used -= 1
-                break
+    spare = len(bins) + -sum(fill) // size
+    if spare <= 0:
+        return bins
+    underfull, totals, waiting = _Underfull(size), {}, []
+
+    def enter(number: int) -> None:
+        if 0 < fill[number] < size:
+            totals[number] = _choices(bins[number], lengths)
+            underfull.add(number, size - fill[number], totals[number])
+            heapq.heappush(waiting, (fill[number], number))
+
+    def leave(number: int) -> dict[int, tuple[int, ...]]:
+        own = totals.pop(number)
+        underfull.remove(number, size - fill[number], own)
+        return own
+
+    for number in range(len(bins)):
+        enter(number)
+    # A bin waits until no partner is left for it, and again after each change, so pairs are never missed.
+    while waiting and spare > 0:
+        filled, number = heapq.heappop(waiting)
+        if number not in totals or fill[number] != filled:
+            continue
+        own = leave(number)
+        change = underfull.exchange(size - filled, own)
+        if not change:
+            totals[number] = own
+            underfull.add(number, size - filled, own)
+            continue
+        out, back, other = change
+        given, taken = own[out], leave(other)[back]
+        bins[number] = [i for i in bins[number] if i not in given] + list(taken)
+        bins[other] = [i for i in bins[other] if i not in taken] + list(given)
+        fill[number] += back - out
+        fill[other] += out - back
+        spare -= (not bins[number]) + (not bins[other])
+        enter(number)
+        enter(other)
     return [b for b in bins if b]
 
 
