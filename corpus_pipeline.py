@@ -26,9 +26,17 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest ID, of every group of near duplicates."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row, the one with the smallest ID, of every group of near duplicates.
+
+    Rows are told apart by a stored number, so repeated and null IDs are rows like any other;
+    a row without an ID is kept only where its group has no ID at all.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered, "_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = (groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id")
+            .agg(first.alias("first")).select("first._row"))
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

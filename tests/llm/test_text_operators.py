@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartlens.llm import repeated_text
 from cartlens.llm.chat_format import chat_digests, fold_events, read_back, render
 from cartlens.llm.components import connected_components
@@ -91,6 +92,16 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(60)) for name in ("ash", "birch", "cedar", "durian"))
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (3, three), (None, three), (3, four), (None, None)]
+    docs = frame(spark, rows)
+    kept = corpus_pipeline.deduplicated(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, one), (None, two), (3, three), (3, four), (None, None)])
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
