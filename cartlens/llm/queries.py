@@ -12,6 +12,7 @@ from cartlens.llm.context_mixing import score_texts
 from cartlens.llm.decontamination import leaked_items
 from cartlens.llm.frames import key_type, keyed_texts, map_rows, new_shared_folder
 from cartlens.llm.language_id import fold, language_samples, predict_language
+from cartlens.llm.license_scan import license_digests, license_notices
 from cartlens.llm.packing import packed_documents
 from cartlens.llm.repeated_text import without_repeats
 from cartlens.llm.secret_scan import KINDS, find_secrets
@@ -72,6 +73,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                     "base_sha256 string, spans string")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_digests(license_notices(documents(spark, data_dir)))
+
+
 def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once, as a digest."""
     return without_repeats(documents(spark, data_dir)).withColumn("kept", F.sha2("kept", 256)).withColumnRenamed(
