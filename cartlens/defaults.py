@@ -33,3 +33,10 @@ TRAIN_BUCKETS = 8
 
 # The single customer shown by the lookup examples.
 LOOKUP_CUSTOMER = "CUST_0000000001"
+
+# First monthly cut-off of backfilled features, and the last one whose following 90 days are known.
+FIRST_MONTH = _dt.date(2023, 2, 1)
+LAST_BACKTEST = _dt.date(2024, 10, 1)
+
+# Distance between two loads of a feature, from 0 to 1, above which it counts as drifted.
+DRIFT_THRESHOLD = 0.1

@@ -3,11 +3,11 @@
 A key holding a large share of the left rows sends all of them to one task
 of a shuffle join. Here the hot keys are found first: those holding more
 than ``share`` of the left rows. There are fewer than 1/share of them by
-construction (at most 1,000 for the default), so they, and the right-side
-rows of those keys, can be broadcast with a proven size bound as long as the
-right side holds a bounded number of rows per key. Hot-key rows then join
-locally against that broadcast, with no shuffle of the hot rows at all; all
-other rows take the ordinary shuffle join.
+construction (at most 1,000 for the default). Their right-side rows are
+counted, and broadcast if they are few enough: hot rows then join locally,
+without a shuffle. If they are not, hot rows are dealt over ``SALTS`` tasks a
+key, each of which gets a copy of the key's right-side rows. All other rows
+take the ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
 
+#: Most right-side rows of hot keys that are broadcast, and the tasks that share a hot key beyond that.
+BROADCAST_ROWS = 100_000
+SALTS = 64
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> DataFrame:
     """Keys holding more than ``share`` of the rows of ``df`` (fewer than 1/share keys)."""
@@ -32,8 +36,7 @@ def skew_aware_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
                     share: float = HOT_SHARE) -> DataFrame:
     """``left.join(right, keys, how)`` with the left side's hot keys joined by broadcast.
 
-    ``how`` is "inner" or "left". The right side must hold a bounded number of
-    rows per key (one, for a key-unique table), which bounds the broadcast.
+    ``how`` is "inner" or "left".
     """
     keys = list(keys)
     from cartlens.session import materialize
@@ -44,5 +47,10 @@ def skew_aware_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     left_hot = left.join(hot_b, keys, "left_semi")
     left_cold = left.join(hot_b, keys, "left_anti")
     right_hot = right.join(hot_b, keys, "left_semi")
-    return (left_hot.join(F.broadcast(right_hot), keys, how)
-            .unionByName(left_cold.join(right, keys, how)))
+    if right_hot.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        joined = left_hot.join(F.broadcast(right_hot), keys, how)
+    else:
+        salted = left_hot.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
+        copies = right_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+        joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return joined.unionByName(left_cold.join(right, keys, how))

@@ -88,8 +88,9 @@ def publish_load(spark: SparkSession, store: st.FeatureStore, customer_features:
     long_rows = st.aggregation_load_rows(customer_features).unionByName(st.rfm_load_rows(rfm_features))
     prior = store.rows()
     load = store.append_load(st.prepare_load(long_rows, prior, as_of, user), as_of)
-    st.refresh_registry(spark, ws.path("store", "feature_registry"), as_of)
-    snapshot_table(st.store_coverage(st.current_rows(store.rows())), ws.path("reports", "store_coverage"))
+    current = checkpointed(st.current_rows(store.rows()))
+    st.refresh_registry(current, ws.path("store", "feature_registry"), as_of)
+    snapshot_table(st.store_coverage(current), ws.path("reports", "store_coverage"))
     return st.load_view(load)
 
 

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartlens import defaults
 from cartlens.functions.columns import (json_number, json_number_decimal, json_text,
@@ -28,7 +27,7 @@ from cartlens.operators.ranking import grouped_exact_percentiles
 from cartlens.operators.skew import skew_aware_join
 from cartlens.session import materialize
 from cartlens.sources import schemas
-from cartlens.sources.tables import append_table, clustered_write, path_exists, store_defaults
+from cartlens.sources.tables import clustered_write, path_exists, store_defaults, upsert_table
 
 KEY = ["customer_id", "feature_group", "feature_name"]
 STORE_COLUMNS = [f.name for f in schemas.STORE_LOADS.fields]
@@ -116,16 +115,21 @@ class FeatureStore:
         return out
 
     def append_load(self, rows: DataFrame, as_of: _dt.datetime) -> DataFrame:
-        """Append the load taken at ``as_of``, but for rows whose key already has one of that time.
+        """Append the load taken at ``as_of`` and return it whole, as stored."""
+        self.append_loads(rows, [as_of])
+        return self.spark.read.parquet(self.path).where(F.col("valid_from") == ts_ntz(as_of))
+
+    def append_loads(self, rows: DataFrame, times: Sequence[_dt.datetime]) -> None:
+        """Append loads taken at some ``times``, but for rows whose key already has one of its time.
 
-        Returns the whole load as stored. Reappending it is a no-op, so a rerun
-        after a stop never duplicates it. Only stored rows of the same time are
-        compared. The new rows are clustered by customer and group for lookups.
+        Reappending them is a no-op, so a rerun after a stop never duplicates a load.
+        Only stored rows of the same times are compared. The new rows are clustered
+        by customer and group for lookups.
         """
-        existing = self.rows().where(F.col("valid_from") == ts_ntz(as_of)).select(*KEY)
-        fresh = materialize(rows.join(existing, KEY, "left_anti"))
+        loaded = F.col("valid_from").isin([ts_ntz(t) for t in times])
+        existing = self.rows().where(loaded).select(*KEY, "valid_from")
+        fresh = materialize(rows.join(existing, [*KEY, "valid_from"], "left_anti"))
         clustered_write(fresh, self.path, ["customer_id", "feature_group"], mode="append")
-        return self.spark.read.parquet(self.path).where(F.col("valid_from") == ts_ntz(as_of))
 
 
 def copy_preference() -> list[Column]:
@@ -258,6 +262,24 @@ def sample_entity_features(current: DataFrame) -> DataFrame:
             .orderBy("feature_group", "feature_name"))
 
 
+def customer_loads(store_rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """All loads of each of the ``customers`` in one row: ``features`` lists group, name and ``loads``.
+
+    A customer's row grows with the number of loads only, not with purchases or requests.
+    """
+    wanted = store_rows.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    load = F.struct("valid_from", *[c.alias(f"prefer_{i}") for i, c in enumerate(copy_preference())], "feature_value")
+    loads = wanted.repartition("customer_id").groupBy(*KEY).agg(F.collect_list(load).alias("loads"))
+    return loads.groupBy("customer_id").agg(
+        F.collect_list(F.struct("feature_group", "feature_name", "loads")).alias("features"))
+
+
+def load_at(loads: str | Column, moment: str | Column) -> Column:
+    """The latest of some ``loads`` not after ``moment``, and of its copies the preferred one; NULL if there is none."""
+    moment = F.col(moment) if isinstance(moment, str) else moment
+    return F.array_max(F.filter(loads, lambda load: load["valid_from"] <= moment))
+
+
 def log_feature_access(requests: DataFrame, current: DataFrame) -> DataFrame:
     """One usage-log row per request with the current feature names of its customer and group.
 
@@ -279,36 +301,20 @@ def serve_requests(requests: DataFrame, store_rows: DataFrame) -> DataFrame:
     """Answer each request with the stored values valid at its request time.
 
     A request names a customer, a group (NULL: every group) and a list of
-    names (NULL: every name; empty: none). Matching is exact. The request is
-    first widened to the keys its customer holds. Then, per key and request
-    day, the loads whose validity interval overlaps that day are found once,
-    and each (request, key) meets only those loads through an equi-join on
-    (key, day): a request never meets the full load history of its key. Both
-    joins send hot customers' requests through a bounded broadcast instead
-    of one shuffle task.
+    names (NULL: every name; empty: none). Matching is exact. Each request
+    meets one row with all loads of its customer and picks from it.
     """
-    versions = version_history(store_rows, KEY, "valid_from", ["feature_value", "feature_data_type"],
-                               copy_preference())
-    keys = store_rows.select("customer_id", F.col("feature_group").alias("_group"),
-                             F.col("feature_name").alias("_name")).distinct()
+    held = customer_loads(store_rows, requests)
     asked = requests.select("request_id", "requested_at", "customer_id",
                             F.col("feature_group").alias("_asked_group"), "feature_names")
-    wanted = materialize(skew_aware_join(asked, keys, ["customer_id"]).where(
-        (F.col("_asked_group").isNull() | (F.col("_asked_group") == F.col("_group")))
-        & (F.col("feature_names").isNull() | F.array_contains(F.col("feature_names"), F.col("_name")))
-    ).select("request_id", "requested_at", "customer_id", F.col("_group").alias("feature_group"),
-             F.col("_name").alias("feature_name"), F.to_date("requested_at").alias("_day")))
-    days = wanted.select(*KEY, "_day").distinct()
-    day_start = F.col("_day").cast("timestamp_ntz")
-    day_end = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
-    overlapping = days.join(versions, KEY).where(
-        (F.col("valid_from") < day_end) & (F.col("valid_to").isNull() | (F.col("valid_to") > day_start))
-    ).select(*KEY, "_day", "valid_from", "valid_to", "feature_value")
-    served = skew_aware_join(wanted, overlapping, KEY + ["_day"]).where(
-        (F.col("valid_from") <= F.col("requested_at"))
-        & (F.col("valid_to").isNull() | (F.col("requested_at") < F.col("valid_to"))))
-    return decode_values(served).select(
-        "request_id", "customer_id", "feature_group", "feature_name", "value_num", "value_text", "valid_from")
+    wanted = skew_aware_join(asked, held, ["customer_id"]).select(
+        "request_id", "requested_at", "customer_id", "_asked_group", "feature_names", F.explode("features").alias("f")).where(
+        (F.col("_asked_group").isNull() | (F.col("_asked_group") == F.col("f.feature_group")))
+        & (F.col("feature_names").isNull() | F.array_contains(F.col("feature_names"), F.col("f.feature_name"))))
+    served = wanted.withColumn("_load", load_at("f.loads", "requested_at")).where("_load is not null")
+    return decode_values(served.withColumn("feature_value", F.col("_load.feature_value"))).select(
+        "request_id", "customer_id", F.col("f.feature_group").alias("feature_group"),
+        F.col("f.feature_name").alias("feature_name"), "value_num", "value_text", F.col("_load.valid_from").alias("valid_from"))
 
 
 def served_usage_log(requests: DataFrame, served: DataFrame) -> DataFrame:
@@ -320,6 +326,17 @@ def served_usage_log(requests: DataFrame, served: DataFrame) -> DataFrame:
         F.col("requested_at").alias("access_timestamp"), "access_purpose", "model_id", "user_id")
 
 
+def _value_counts() -> list[Column]:
+    """Rows, NULL values and distinct values (numbers by value, text exactly) of decoded store rows."""
+    value = F.coalesce(F.concat(F.lit("n:"), F.col("value_num").cast("string")), F.concat(F.lit("t:"), F.col("value_text")))
+    return [F.count(F.lit(1)).alias("total_records"), F.count_if(F.col("feature_value").isNull()).alias("null_count"),
+            F.count_distinct(value).alias("unique_count")]
+
+
+def _percentage(count: str) -> Column:
+    return round_half_up(F.col(count) * F.lit(100.0) / F.col("total_records"), 2)
+
+
 def feature_quality(current: DataFrame, null_share_limit: float = 50.0) -> DataFrame:
     """Profile each stored feature over current rows.
 
@@ -333,12 +350,8 @@ def feature_quality(current: DataFrame, null_share_limit: float = 50.0) -> DataF
     categorical = F.col("feature_data_type") == "categorical"
     num = F.when(numeric, F.col("value_num"))
     txt = F.when(categorical, F.col("value_text"))
-    distinct_value = F.coalesce(F.concat(F.lit("n:"), F.col("value_num").cast("string")),
-                                F.concat(F.lit("t:"), F.col("value_text")))
     stats = decoded.groupBy("feature_group", "feature_name").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(F.col("feature_value").isNull()).alias("null_count"),
-        F.count_distinct(distinct_value).alias("unique_count"),
+        *_value_counts(),
         F.min(num).alias("min_num"), F.max(num).alias("max_num"),
         F.min(txt).alias("min_text"), F.max(txt).alias("max_text"),
         F.avg(num).alias("mean_value"),
@@ -347,8 +360,7 @@ def feature_quality(current: DataFrame, null_share_limit: float = 50.0) -> DataF
         decoded.where(numeric).withColumn("_key", F.concat_ws("|", *KEY)),
         ["feature_group", "feature_name"], "value_num", "_key", [0.5], ["median_value"])
     out = stats.join(medians, ["feature_group", "feature_name"], "left")
-    null_pct = round_half_up(F.col("null_count") * F.lit(100.0) / F.col("total_records"), 2)
-    uniq_pct = round_half_up(F.col("unique_count") * F.lit(100.0) / F.col("total_records"), 2)
+    null_pct, uniq_pct = _percentage("null_count"), _percentage("unique_count")
     return out.select(
         "feature_group", "feature_name", "total_records", "null_count",
         null_pct.alias("null_percentage"), "unique_count", uniq_pct.alias("uniqueness_percentage"),
@@ -358,7 +370,8 @@ def feature_quality(current: DataFrame, null_share_limit: float = 50.0) -> DataF
 
 # --- loading ----------------------------------------------------------------
 
-def _long_rows(wide: DataFrame, specs: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+def long_rows(wide: DataFrame, specs: Sequence[tuple[str, str, str, str]],
+              keep: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Wide per-customer features to long rows with group, type tag, JSON value and lineage."""
     entries = []
     for group, name, tag, method in specs:
@@ -367,18 +380,18 @@ def _long_rows(wide: DataFrame, specs: Sequence[tuple[str, str, str, str]]) -> D
             F.lit(group).alias("feature_group"), F.lit(name).alias("feature_name"),
             to_json_value(value, tag == "numeric").alias("feature_value"),
             F.lit(tag).alias("feature_data_type"), F.lit(method).alias("computation_method")))
-    return (wide.select("customer_id", F.inline(F.array(*entries)))
+    return (wide.select(*keep, F.inline(F.array(*entries)))
             .withColumn("source_tables", F.lit(SOURCE_TABLE)))
 
 
 def aggregation_load_rows(customer_features: DataFrame) -> DataFrame:
     """The six value, preference and recency features of each customer as long rows."""
-    return _long_rows(customer_features, AGGREGATION_FEATURES)
+    return long_rows(customer_features, AGGREGATION_FEATURES)
 
 
 def rfm_load_rows(rfm_features: DataFrame) -> DataFrame:
     """The six RFM features of each customer as long rows."""
-    return _long_rows(rfm_features, RFM_FEATURES)
+    return long_rows(rfm_features, RFM_FEATURES)
 
 
 def load_view(load: DataFrame) -> DataFrame:
@@ -396,47 +409,43 @@ def prepare_load(long_rows: DataFrame, prior_rows: DataFrame, as_of: _dt.datetim
                .groupBy(*KEY).agg(F.count_distinct("valid_from").alias("_earlier")))
     numbered = long_rows.join(earlier, KEY, "left").withColumn(
         "feature_version", (F.coalesce(F.col("_earlier"), F.lit(0)) + 1).cast("int")).drop("_earlier")
-    rows = store_defaults(numbered, as_of, user)
+    return load_rows(numbered, as_of, user)
+
+
+def load_rows(rows: DataFrame, load_time: _dt.datetime, user: str) -> DataFrame:
+    """Store rows with defaults filled and an ID that follows from key and load, the same on every run."""
+    rows = store_defaults(rows, load_time, user)
     natural = F.concat_ws("|", *[F.col(c) for c in KEY], F.col("valid_from").cast("string"))
     digest = F.md5(natural)
     uid = F.concat_ws("-", digest.substr(1, 8), digest.substr(9, 4), digest.substr(13, 4),
                       digest.substr(17, 4), digest.substr(21, 12))
-    return rows.withColumn("feature_store_id", uid).withColumn(
-        "feature_version", F.col("feature_version").cast("int"))
-
-
-def registry_table(spark: SparkSession, updated_at: _dt.datetime) -> DataFrame:
-    """The registered feature definitions as a small table."""
-    schema = T.StructType([
-        T.StructField("feature_group", T.StringType()), T.StructField("feature_name", T.StringType()),
-        T.StructField("feature_description", T.StringType()), T.StructField("feature_data_type", T.StringType()),
-        T.StructField("feature_category", T.StringType()), T.StructField("update_frequency", T.StringType()),
-    ])
-    lineage = {name: method for _, name, _, method in AGGREGATION_FEATURES + RFM_FEATURES}
-    base = spark.createDataFrame(REGISTRY, schema)
-    mapping = F.create_map(*[x for k, v in lineage.items() for x in (F.lit(k), F.lit(v))])
-    return base.select(
-        F.md5(F.concat_ws("|", "feature_group", "feature_name")).alias("feature_id"),
-        "feature_group", "feature_name", "feature_description", "feature_data_type", "feature_category",
-        mapping[F.col("feature_name")].alias("computation_logic"),
-        F.lit(None).cast("string").alias("source_query"),
-        F.lit('["' + SOURCE_TABLE + '"]').alias("dependencies"),
-        "update_frequency", ts_ntz(updated_at).alias("last_updated"),
-        F.lit(1).alias("version"),
-        F.lit(None).cast("decimal(5,2)").alias("null_percentage"),
-        F.lit(None).cast("decimal(5,2)").alias("uniqueness_percentage"),
-        F.lit(REGISTRY_OWNER).alias("owner"), F.lit(REGISTRY_TEAM).alias("team"),
-        ts_ntz(updated_at).alias("created_date"))
-
-
-def refresh_registry(spark: SparkSession, path: str, updated_at: _dt.datetime) -> DataFrame:
-    """Add registry entries for definitions not registered yet; return the sorted registry."""
-    fresh = registry_table(spark, updated_at)
-    if path_exists(spark, path):
-        have = spark.read.parquet(path).select("feature_group", "feature_name")
-        fresh = fresh.join(have, ["feature_group", "feature_name"], "left_anti")
-    append_table(fresh, path)
-    return spark.read.parquet(path).orderBy("feature_group", "feature_name")
+    return rows.withColumn("feature_store_id", uid)
+
+
+def registry_rows(current: DataFrame, checked_at: _dt.datetime) -> DataFrame:
+    """One registry row per registered feature: its definition, last load and completeness over ``current`` rows."""
+    spark = current.sparkSession
+    methods = {name: method for _, name, _, method in AGGREGATION_FEATURES + RFM_FEATURES}
+    defined = spark.createDataFrame([(*entry, methods[entry[1]]) for entry in REGISTRY], (
+        "feature_group string, feature_name string, feature_description string, feature_data_type string, "
+        "feature_category string, update_frequency string, computation_logic string"))
+    stored = decode_values(current).groupBy("feature_group", "feature_name").agg(
+        *_value_counts(), F.max("valid_from").alias("last_updated"))
+    return defined.join(stored, ["feature_group", "feature_name"], "left").select(
+        F.md5(F.concat_ws("|", "feature_group", "feature_name")).alias("feature_id"), *defined.columns,
+        F.array(F.lit(SOURCE_TABLE)).alias("dependencies"), "last_updated", _percentage("null_count").alias("null_percentage"),
+        _percentage("unique_count").alias("uniqueness_percentage"), F.lit(REGISTRY_OWNER).alias("owner"),
+        F.lit(REGISTRY_TEAM).alias("team"), ts_ntz(checked_at).alias("created_date"), ts_ntz(checked_at).alias("checked_at"))
+
+
+def refresh_registry(current: DataFrame, path: str, checked_at: _dt.datetime) -> DataFrame:
+    """Bring the registry at ``path`` up to date with ``current`` store rows and return it, sorted.
+
+    Known features are updated and keep the date on which they were first registered;
+    a rerun adds no rows.
+    """
+    return upsert_table(registry_rows(current, checked_at), path, ["feature_group", "feature_name"],
+                        keep=["created_date"]).orderBy("feature_group", "feature_name")
 
 
 def store_paths(root: str) -> dict[str, str]:

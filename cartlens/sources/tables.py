@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ from cartlens.sources import schemas
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, asked of the file system that holds it."""
+    """Whether a table folder, or any path matching a pattern, exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.globStatus(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -66,6 +67,24 @@ def snapshot_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(version)
 
 
+def upsert_table(rows: DataFrame, path: str, keys: list[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Update the table at ``path`` by ``keys`` and return it: known rows take the new values, others are added.
+
+    Columns in ``keep`` retain their first value. Stored rows without a counterpart in ``rows``
+    stay as they are. ``rows`` holds each key once. The table gets a new version, so readers
+    see all of an update or nothing.
+    """
+    spark = rows.sparkSession
+    if not path_exists(spark, os.path.join(path, "version-*", "_SUCCESS")):
+        return snapshot_table(rows, path)
+    same = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in keys]
+    both = read_table(spark, path).withColumn("stored", F.lit(True)).alias("old").join(
+        rows.withColumn("given", F.lit(True)).alias("new"), same, "full")
+    return snapshot_table(both.select(*[
+        F.when(F.col("new.given") & ~(F.lit(c in keep) & F.col("old.stored").isNotNull()), F.col(f"new.{c}"))
+        .otherwise(F.col(f"old.{c}")).alias(c) for c in rows.columns]), path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append the rows of ``df`` to the table at ``path``; earlier rows are kept."""
     df.write.mode("append").parquet(path)
