@@ -40,3 +40,8 @@ LAST_BACKTEST = _dt.date(2024, 10, 1)
 
 # Distance between two loads of a feature, from 0 to 1, above which it counts as drifted.
 DRIFT_THRESHOLD = 0.1
+
+# Quarters over which a value forecast is trained and then tested; the second one also holds the experiment.
+TRAINING_QUARTER = _dt.datetime(2024, 7, 1)
+LAST_QUARTER = _dt.datetime(2024, 10, 1)
+EXPERIMENT = "q4_offer"

@@ -11,11 +11,15 @@ to logs and registries, and resumes streams. The underlying plan functions in
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens import defaults
 from cartlens.functions.columns import ts_ntz
-from cartlens.plans import checks
+from cartlens.plans import checks, cleaning, experiments, history, monitoring, outcomes, products, segmentation
+from cartlens.plans import customer_value as cv
 from cartlens.plans import features as fe
 from cartlens.plans import rfm
 from cartlens.plans import runs
@@ -26,7 +30,9 @@ from cartlens.session import job_root, new_run_root
 from cartlens.sources import generate as gen
 from cartlens.sources import tables as tb
 from cartlens.sources.raw import RawTables
+from cartlens.streaming import predictions as stream_predictions
 from cartlens.streaming import store_current as stream_current
+from cartlens.streaming.changelog import read_batches
 from cartlens.streaming import totals as stream_totals
 
 
@@ -219,8 +225,10 @@ def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every stored feature over current rows and append it to the quality table."""
     quality = st.feature_quality(st.current_rows(_store_rows(spark, data_dir)))
     path = st.store_paths(job_root(spark, "feature_quality", data_dir))["quality_metrics"]
-    stamped = quality.withColumn("check_timestamp", ts_ntz(defaults.AS_OF))
-    return tb.append_with_checkpoint(stamped, path).drop("check_timestamp")
+    told = F.format_string("%d distinct values, %.2f percent NULL", "unique_count", "null_percentage")
+    stamped = quality.withColumns({"metric_id": F.expr("uuid()"), "check_timestamp": ts_ntz(defaults.AS_OF),
+                                   "anomaly_description": F.when(F.col("has_anomalies"), told)})
+    return tb.append_with_checkpoint(stamped, path).select(*quality.columns)
 
 
 def serve_feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,18 +532,22 @@ def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 FILES_PER_BATCH = 1_000
 
 
-def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
-    """Folder and file name pattern from which a table stored as a folder or as one file is streamed."""
+def _stream(spark: SparkSession, data_dir: str, job: str, table: str) -> tuple[runs.Workspace, str, str]:
+    """A stream's workspace, and the folder and file name pattern from which it reads a table.
+
+    A table stored as a folder gains files, and the stream goes on where it stopped. A table
+    stored as one file can only be rewritten, so each state of the file is streamed anew.
+    """
     path = f"{data_dir}/{table}.parquet"
     if tb.is_folder(spark, path):
-        return path, "*.parquet"
-    return data_dir, f"{table}.parquet"
+        return runs.Workspace(job_root(spark, job, data_dir)), path, "*.parquet"
+    root = job_root(spark, f"{job}-{tb.file_stamp(spark, path)}", data_dir)
+    return runs.Workspace(root), data_dir, f"{table}.parquet"
 
 
 def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the purchase feed into per-customer totals and return the final table."""
-    ws = runs.Workspace(job_root(spark, "streaming_customer_totals", data_dir))
-    source, pattern = _stream_source(spark, data_dir, "purchases")
+    ws, source, pattern = _stream(spark, data_dir, "streaming_customer_totals", "purchases")
     query = stream_totals.start_totals(spark, source, ws.path("streams", "customer_totals"),
                                        ws.path("streams", "customer_totals_checkpoint"),
                                        defaults.AS_OF, files_per_batch=FILES_PER_BATCH, pattern=pattern)
@@ -545,10 +557,146 @@ def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_store_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream store loads into a current-value table and return it."""
-    ws = runs.Workspace(job_root(spark, "streaming_store_current", data_dir))
-    source, pattern = _stream_source(spark, data_dir, "store_loads")
+    ws, source, pattern = _stream(spark, data_dir, "streaming_store_current", "store_loads")
     query = stream_current.start_current(spark, source, ws.path("streams", "store_current"),
                                          ws.path("streams", "store_current_checkpoint"),
                                          files_per_batch=FILES_PER_BATCH, pattern=pattern)
     query.awaitTermination()
     return stream_current.read_store_current(spark, ws.path("streams", "store_current"))
+
+
+def streaming_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the inference requests that arrive as a stream with high-value predictions; return all answers."""
+    ws, source, pattern = _stream(spark, data_dir, "streaming_predictions", "feature_requests")
+    query = stream_predictions.start_predictions(
+        spark, source, lambda: _store_rows(spark, data_dir), ws.path("streams", "predictions"),
+        ws.path("streams", "usage_log"), ws.path("streams", "predictions_checkpoint"), files_per_batch=FILES_PER_BATCH,
+        pattern=pattern)
+    query.awaitTermination()
+    return read_batches(spark, ws.path("streams", "predictions")).select(
+        "request_id", "customer_id", "requested_at", "features_found", "prediction", "confidence", "segment")
+
+
+# --- history and store monitoring ----------------------------------------------
+
+def _months() -> list[_dt.datetime]:
+    return history.month_starts(defaults.FIRST_MONTH, defaults.AS_OF)
+
+
+def backfill_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve stored features of every customer as of each past month, loaded into the job's own store."""
+    ws = runs.Workspace(job_root(spark, "backfill_feature_history", data_dir))
+    rows = tb.checkpointed(history.feature_history(RawTables(spark, data_dir).transactions(), _months()))
+    runs.load_history(ws.store(spark), rows, st.AGGREGATION_FEATURES + st.RFM_FEATURES, _months(), defaults.AS_OF)
+    return rows
+
+
+def correct_late_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose purchases arrived after a monthly cut-off, with old and corrected totals, which are stored."""
+    ws = runs.Workspace(job_root(spark, "correct_late_loads", data_dir))
+    rows = tb.checkpointed(history.late_corrections(RawTables(spark, data_dir).transactions(), _months()))
+    corrected = [f for f in st.AGGREGATION_FEATURES if f[1] in rows.columns]
+    runs.load_history(ws.store(spark), rows, corrected, _months(), defaults.AS_OF)
+    return rows
+
+
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each churn band bought again within 90 days of each past month."""
+    return history.churn_backtest(RawTables(spark, data_dir).transactions(),
+                                  history.month_starts(defaults.FIRST_MONTH, defaults.LAST_BACKTEST))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and revenue of each first-purchase month as the months pass."""
+    return history.cohort_retention(RawTables(spark, data_dir).transactions(), defaults.AS_OF)
+
+
+def refresh_feature_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the feature registry up to date with the stored loads; a rerun adds no rows."""
+    path = st.store_paths(job_root(spark, "refresh_feature_registry", data_dir))["feature_registry"]
+    return st.refresh_registry(st.current_rows(_store_rows(spark, data_dir)), path, defaults.AS_OF).select(
+        "feature_group", "feature_name", "feature_description", "feature_data_type", "feature_category", "update_frequency",
+        "last_updated", "null_percentage", "uniqueness_percentage", "owner", "team")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each load of every feature with the one before and append the findings to the quality metrics."""
+    path = st.store_paths(job_root(spark, "feature_drift", data_dir))["quality_metrics"]
+    drift = tb.checkpointed(monitoring.feature_drift(_store_rows(spark, data_dir)))
+    tb.append_table(monitoring.drift_findings(drift, defaults.AS_OF), path)
+    return drift
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who moved between lifecycle segments, or stayed, from one load to the next."""
+    return monitoring.segment_migration(_store_rows(spark, data_dir))
+
+
+def feature_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, customers, models and users of every stored feature, and its last use."""
+    raw = RawTables(spark, data_dir)
+    requests = raw.feature_requests()
+    return monitoring.feature_usage(requests, st.serve_requests(requests, raw.store_loads()), raw.store_loads())
+
+
+def audit_store_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare stored values with recomputed ones; those that disagree are written to a table of their own."""
+    raw = RawTables(spark, data_dir)
+    compared = tb.checkpointed(monitoring.compared_values(raw.store_loads(), raw.transactions()))
+    ws = runs.Workspace(job_root(spark, "audit_store_values", data_dir))
+    tb.snapshot_table(compared.where("verdict <> 'matching'"), ws.path("reports", "disagreeing_values"))
+    return monitoring.audit_summary(compared)
+
+
+# --- analyses of purchases -------------------------------------------------------
+
+def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per purchase with repaired categories; usable and quarantined ones are stored apart, with a report."""
+    raw = RawTables(spark, data_dir)
+    ws = runs.Workspace(job_root(spark, "clean_purchases", data_dir))
+    cleaned = tb.checkpointed(cleaning.clean_purchases(raw.transactions(), raw.products()))
+    columns = cleaning.CLEAN_COLUMNS
+    tb.snapshot_table(cleaned.where("is_valid").select(*columns), ws.path("tables", "purchases"))
+    tb.snapshot_table(cleaned.where("not is_valid").select(*columns, "reason"), ws.path("tables", "quarantine"))
+    tb.snapshot_table(cleaning.cleaning_report(cleaned), ws.path("reports", "cleaning"))
+    return cleaned.select(*columns)
+
+
+def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the arm of every customer and compare what both arms bought during the experiment."""
+    raw = RawTables(spark, data_dir)
+    ws = runs.Workspace(job_root(spark, "ab_test_readout", data_dir))
+    arms = tb.snapshot_table(experiments.assign_arms(raw.demographics(), defaults.EXPERIMENT), ws.path("experiments", "arms"))
+    return experiments.readout(arms, raw.transactions(), defaults.LAST_QUARTER, defaults.AS_OF)
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products that share most buyers with each product."""
+    return products.related_products(RawTables(spark, data_dir).transactions())
+
+
+def purchase_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with what was known of its customer just before it."""
+    return outcomes.purchase_history_features(RawTables(spark, data_dir).transactions())
+
+
+def historical_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training requests with the features of their moment and the purchases of the 30 days after it, stored."""
+    raw = RawTables(spark, data_dir)
+    ws = runs.Workspace(job_root(spark, "historical_training_set", data_dir))
+    rows = outcomes.historical_training_set(raw.feature_requests(), raw.store_loads(), raw.transactions())
+    return tb.snapshot_table(rows, ws.path("training", "historical_set"))
+
+
+def predict_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every customer's revenue in the last quarter from the time before, beside what they then spent."""
+    raw = RawTables(spark, data_dir)
+    ws = runs.Workspace(job_root(spark, "predict_customer_value", data_dir))
+    return runs.forecast_customer_value(spark, raw.transactions(), raw.demographics(), ws, defaults.TRAINING_QUARTER,
+                                        defaults.LAST_QUARTER, defaults.AS_OF)
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of customers who buy alike; stores their mean points and profile and registers the model."""
+    ws = runs.Workspace(job_root(spark, "segment_customers", data_dir))
+    return runs.fit_segments(spark, rfm_base(spark, data_dir), ws, defaults.AS_OF)

@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens import defaults
+from cartlens.plans import customer_value as cv
 from cartlens.plans import features as fe
 from cartlens.plans import rfm
 from cartlens.plans import scoring as sc
+from cartlens.plans import segmentation
 from cartlens.plans import store as st
 from cartlens.plans import training as tr
 from cartlens.sources.raw import RawTables
@@ -171,5 +173,49 @@ def fit_and_register_classifier(spark: SparkSession, ws: Workspace, as_of: _dt.d
     return scored
 
 
+def load_history(store: st.FeatureStore, history: DataFrame, features: list[tuple[str, str, str, str]],
+                 cut_offs: list[_dt.datetime], load_time: _dt.datetime, user: str = "feature_job") -> None:
+    """Append one store load per past cut-off (``as_of``), valid from then; loads already stored are left out."""
+    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("as_of"))
+    numbered = history.withColumn("valid_from", F.col("as_of")).withColumn("feature_version", number)
+    rows = st.long_rows(numbered, features, ["customer_id", "valid_from", "feature_version"])
+    store.append_loads(st.load_rows(rows, load_time, user), cut_offs)
+
+
+def forecast_customer_value(spark: SparkSession, transactions: DataFrame, demographics: DataFrame, ws: Workspace,
+                            train_from: _dt.datetime, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
+    """Fit a value model on the quarter before ``start``, forecast revenue up to ``end``, store and register both.
+
+    Forecasts use nothing dated ``start`` or later.
+    """
+    amounts = checkpointed(cv.purchase_amounts(transactions))
+    training = checkpointed(cv.with_outcome(cv.value_features(amounts, demographics, train_from), amounts, train_from, start))
+    model = cv.fit_value_model(training)
+    sc.save_model(model, ws.path("models", "customer_value"))
+    forecast = cv.forecast_value(model, cv.value_features(amounts, demographics, start))
+    stored = snapshot_table(cv.with_outcome(forecast, amounts, start, end).select(
+        "customer_id", "predicted_revenue", F.col("spent").alias("actual_revenue")), ws.path("models", "value_forecasts"))
+    error = stored.agg(F.avg(F.abs(F.col("predicted_revenue") - F.col("actual_revenue"))).alias("mean")).first()["mean"]
+    append_registry_row(spark, sc.model_entry(
+        spark, "Customer_Value_Forecast", "Linear Regression", cv.INPUTS, {"mean_absolute_error": error},
+        training.count(), start), ws)
+    return stored
+
+
+def fit_segments(spark: SparkSession, base: DataFrame, ws: Workspace, as_of: _dt.datetime) -> DataFrame:
+    """Segment all customers of an RFM base; store mean points, profile and segments, and register the model."""
+    segments, centres = segmentation.segment_customers(base)
+    stored = snapshot_table(segments, ws.path("features", "customer_segments"))
+    snapshot_table(spark.createDataFrame([(i, *c) for i, c in enumerate(centres, 1)],
+                                         "segment int, recency double, frequency double, monetary double"),
+                   ws.path("models", "segment_centres"))
+    profile = snapshot_table(segmentation.segment_profile(stored), ws.path("reports", "segment_profile"))
+    total = profile.agg(F.sum("customers").alias("n"), F.sum("squared_distance").alias("error")).first()
+    append_registry_row(spark, sc.model_entry(
+        spark, "Customer_Segments", "K-Means", segmentation.METRICS, {"sum_of_squared_distances": total["error"]},
+        total["n"] or 0, as_of), ws)
+    return stored.select("customer_id", "segment", "distance")
+
+
 def has_table(spark: SparkSession, ws: Workspace, *parts: str) -> bool:
     return path_exists(spark, ws.path(*parts))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens import defaults
@@ -19,6 +19,7 @@ IMPORTANCE_FEATURES = ["recency_score", "frequency_score", "monetary_score", "to
 MODEL_NAME = "High_Value_Customer_Predictor"
 MODEL_TYPE = "Rule-Based Classifier"
 MODEL_VERSION = "v1.0"
+CREATOR = "feature_job"
 REGISTRY_COLUMNS = ["model_id", "model_name", "model_type", "model_version", "training_date",
                     "features_used", "accuracy", "precision_score", "recall_score", "f1_score",
                     "training_records", "testing_records", "is_production"]
@@ -110,7 +111,8 @@ def registry_row(metrics: DataFrame, train: DataFrame, test: DataFrame,
                  as_of: _dt.datetime = defaults.AS_OF, name: str = MODEL_NAME,
                  model_type: str = MODEL_TYPE, version: str = MODEL_VERSION,
                  features: list[str] = IMPORTANCE_FEATURES, is_production: bool = True,
-                 description: str = "Fixed rules on RFM scores and revenue") -> DataFrame:
+                 description: str = "Fixed rules on RFM scores and revenue",
+                 created_by: str = CREATOR) -> DataFrame:
     """One model registry row from one-row metric and size aggregates."""
     n_train, n_test = F.lit(train.count()), F.lit(test.count())
     return metrics.select(
@@ -124,7 +126,17 @@ def registry_row(metrics: DataFrame, train: DataFrame, test: DataFrame,
         F.col("f1_score_percentage").alias("f1_score"),
         n_train.cast("long").alias("training_records"), n_test.cast("long").alias("testing_records"),
         F.lit(is_production).alias("is_production"),
-        F.lit(description).alias("model_description"))
+        F.lit(description).alias("model_description"), F.lit(created_by).alias("created_by"))
+
+
+def model_entry(spark: SparkSession, name: str, model_type: str, features: list[str], quality: dict[str, float],
+                records: int, as_of: _dt.datetime, created_by: str = CREATOR) -> DataFrame:
+    """A registry row for a fitted model that is no classifier, with its own measures of ``quality``."""
+    measures = F.create_map(*[F.lit(x) for pair in quality.items() for x in pair]).cast("map<string,double>")
+    return spark.range(1).select(
+        F.expr("uuid()").alias("model_id"), F.lit(name).alias("model_name"), F.lit(model_type).alias("model_type"),
+        ts_ntz(as_of).alias("training_date"), F.array(*map(F.lit, features)).alias("features_used"), measures.alias("quality"),
+        F.lit(records).cast("long").alias("training_records"), F.lit(created_by).alias("created_by"))
 
 
 # --- fitted classifier -------------------------------------------------------

@@ -35,6 +35,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """What tells a rewritten file from the one before: its length and time of change."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def new_version(path: str) -> str:
     """A folder for the next version of what is kept at ``path``; later names sort last."""
     return os.path.join(path, f"version-{time.time_ns():020d}")
