@@ -47,7 +47,7 @@ seen AS (
          date_diff('day', CAST(max(transaction_date) FILTER (transaction_date < as_of) AS DATE), CAST(as_of AS DATE)) AS days,
          count(*) FILTER (transaction_date >= as_of AND transaction_date < as_of + INTERVAL 90 DAY) > 0 AS returned
   FROM cuts CROSS JOIN once WHERE as_of <= TIMESTAMP '2024-10-01' GROUP BY as_of, customer_id)
-SELECT as_of, CASE WHEN days > 180 THEN 'High Risk' WHEN days > 90 THEN 'Medium Risk' ELSE 'Low Risk' END AS churn_risk,
+SELECT as_of, ['Low', 'Medium', 'High'][1 + (days > 90)::INT + (days > 180)::INT] || ' Risk' AS churn_risk,
        count(*) AS customers, count(*) FILTER (returned) AS returned_customers,
        100.0 * count(*) FILTER (returned) / count(*) AS return_percentage
 FROM seen WHERE days IS NOT NULL GROUP BY ALL

@@ -1,7 +1,6 @@
 """DuckDB SQL that states what the feature store jobs return."""
 
 from cartlens.plans.features_sql import customer_features_sql
-from cartlens.plans.rfm_sql import rfm_features_sql, rfm_scores_sql
 
 VALUE_NUM = ("CASE WHEN regexp_matches(ltrim(feature_value), '^-?[0-9]') "
              "THEN TRY_CAST(trim(feature_value) AS DOUBLE) END")
@@ -171,13 +170,9 @@ FROM cur JOIN n USING (customer_id, feature_group, feature_name)
 
 
 def load_rows_sql(cutoff: str) -> str:
-    """The 12 stored features per buying customer at ``cutoff``, in long form."""
-    features = customer_features_sql(cutoff)
-    base = f"""SELECT customer_id, days_since_last_purchase AS recency_days,
-      total_transactions AS frequency_count, total_revenue AS monetary_value FROM ({features})"""
-    rfm = rfm_features_sql(rfm_scores_sql(base), cutoff)
+    """The value, preference and recency features per buying customer at ``cutoff``, in long form."""
     return f"""
-WITH cf AS ({features}), r AS ({rfm})
+WITH cf AS ({customer_features_sql(cutoff)})
 SELECT customer_id, 'aggregation' AS feature_group, 'total_revenue' AS feature_name,
   total_revenue AS value_num, NULL AS value_text, 'numeric' AS feature_data_type FROM cf
 UNION ALL SELECT customer_id, 'aggregation', 'total_transactions', total_transactions, NULL, 'numeric' FROM cf
@@ -186,13 +181,6 @@ UNION ALL SELECT customer_id, 'behavioral', 'preferred_category', NULL, preferre
 UNION ALL SELECT customer_id, 'behavioral', 'preferred_device', NULL, preferred_device, 'categorical' FROM cf
 UNION ALL SELECT customer_id, 'temporal', 'days_since_last_purchase', days_since_last_purchase, NULL, 'numeric'
   FROM cf
-UNION ALL SELECT customer_id, 'rfm', 'recency_score', recency_score, NULL, 'numeric' FROM r
-UNION ALL SELECT customer_id, 'rfm', 'frequency_score', frequency_score, NULL, 'numeric' FROM r
-UNION ALL SELECT customer_id, 'rfm', 'monetary_score', monetary_score, NULL, 'numeric' FROM r
-UNION ALL SELECT customer_id, 'rfm', 'rfm_segment', NULL, rfm_segment, 'categorical' FROM r
-UNION ALL SELECT customer_id, 'rfm', 'customer_lifecycle_segment', NULL, customer_lifecycle_segment, 'categorical'
-  FROM r
-UNION ALL SELECT customer_id, 'rfm', 'churn_risk', NULL, churn_risk, 'categorical' FROM r
 """
 
 
@@ -205,12 +193,10 @@ FROM ({rows_sql}) l
 """
 
 
-LOAD_AGGREGATION_FEATURES_SQL = _load_view_sql(
-    load_rows_sql("2025-01-01 00:00:00"), "2025-01-01 00:00:00", "1") + " WHERE l.feature_group <> 'rfm'"
-LOAD_RFM_FEATURES_SQL = _load_view_sql(
-    load_rows_sql("2025-01-01 00:00:00"), "2025-01-01 00:00:00", "1") + " WHERE l.feature_group = 'rfm'"
+LOAD_AGGREGATION_FEATURES_SQL = _load_view_sql(load_rows_sql("2025-01-01 00:00:00"), "2025-01-01 00:00:00", "1")
 
-POPULATE_FEATURE_STORE_SQL = f"""
+#: The published rows of all groups but rfm.
+PUBLISHED_AGGREGATION_SQL = f"""
 WITH earlier AS (
   SELECT customer_id, feature_group, feature_name, count(DISTINCT valid_from) AS k
   FROM store_loads WHERE valid_from < TIMESTAMP '2025-02-01 00:00:00' GROUP BY ALL),

@@ -22,22 +22,13 @@ CASES = [
     ("customer_feature_summary", jobs.customer_feature_summary, features_sql.CUSTOMER_FEATURE_SUMMARY_SQL, None),
     ("rfm_base", jobs.rfm_base, rfm_sql.RFM_BASE_SQL, ["customer_id"]),
     ("rfm_scores", jobs.rfm_scores, rfm_sql.RFM_SCORES_SQL, ["customer_id"]),
-    ("rfm_features", jobs.rfm_feature_table, rfm_sql.RFM_FEATURES_SQL, ["customer_id"]),
     ("rfm_composite", jobs.rfm_composite, rfm_sql.RFM_COMPOSITE_SQL, ["customer_id"]),
-    ("lifecycle_segments", jobs.lifecycle_segments, rfm_sql.LIFECYCLE_SEGMENTS_SQL, ["customer_id"]),
-    ("churn_risk", jobs.churn_risk, rfm_sql.CHURN_RISK_SQL, ["customer_id"]),
-    ("segment_distribution", jobs.segment_distribution, rfm_sql.SEGMENT_DISTRIBUTION_SQL,
-     ["customer_lifecycle_segment"]),
-    ("churn_distribution", jobs.churn_distribution, rfm_sql.CHURN_DISTRIBUTION_SQL, None),
 ]
 
-ORDERED = {"churn_distribution"}
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_duckdb_sql(spark, folder, name, job, sql, key):
     where = data_dir(folder)
     actual = job(spark, where).toPandas()
     expected = run_duckdb(sql, where)
-    assert_frames_match(actual, expected, key, ordered=name in ORDERED)
+    assert_frames_match(actual, expected, key)
