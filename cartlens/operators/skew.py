@@ -33,14 +33,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> Da
 
 
 def skew_aware_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
-                    share: float = HOT_SHARE) -> DataFrame:
+                    share: float = HOT_SHARE, hot: DataFrame | None = None) -> DataFrame:
     """``left.join(right, keys, how)`` with the left side's hot keys joined by broadcast.
 
-    ``how`` is "inner" or "left".
+    ``how`` is "inner" or "left". ``hot`` gives the hot keys where they are known already.
     """
     keys = list(keys)
     from cartlens.session import materialize
-    hot = materialize(hot_keys(left, keys, share))
+    hot = materialize(hot_keys(left, keys, share)) if hot is None else hot
     if hot.isEmpty():
         return left.join(right, keys, how)
     hot_b = F.broadcast(hot)
