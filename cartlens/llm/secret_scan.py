@@ -60,9 +60,17 @@ def find_secrets(text: str, vocabulary: str) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = [(s, e) for s, _, e in spans]
+    known: list[list[int]] = []  # disjoint and in order, so that one pass finds what overlaps
+    for start, _, end in sorted(spans):
+        if known and start < known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
+    at = 0
     for m in _LONG.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, e in known) and looks_random(m[0], vocabulary):
+        while at < len(known) and known[at][1] <= m.start():
+            at += 1
+        if (at == len(known) or m.end() <= known[at][0]) and looks_random(m[0], vocabulary):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
