@@ -32,7 +32,9 @@ THRESHOLD = 0.6
 #: Share of the shingles, of the item or of both question and answer, that a document must repeat.
 OVERLAP, SHINGLE = 0.8, 5
 #: Postings per block, and bytes of item text in one index; larger benchmarks are searched in turns.
-BLOCK, INDEX_BYTES = 4, 32 << 20
+BLOCK, INDEX_BYTES = 4, 8 << 20
+#: Bytes of the table that rules out passages. With more words each of its columns covers more segments.
+BOUNDS_BYTES = 64 << 20
 
 _K1, _B = 1.2, 0.75
 
@@ -82,10 +84,11 @@ class ItemIndex:
                        for w, (_, p) in self.postings.items()}
         self.most = {w: max(b) for w, b in self.blocks.items()}
         self.numbers = {w: i + 1 for i, w in enumerate(known)}
-        #: Largest weight of each word among each run of ``BLOCK`` segments; row 0 is for other words.
-        self.bounds = np.zeros((len(known) + 1, max(1, -(-len(segments) // BLOCK))), np.float32)
+        #: Largest weight of each word among each run of segments; row 0 is for other words.
+        run = max(BLOCK, -(-len(segments) * 4 * (len(known) + 1) // BOUNDS_BYTES))
+        self.bounds = np.zeros((len(known) + 1, max(1, -(-len(segments) // run))), np.float32)
         for w, (ids, weights) in self.postings.items():
-            np.maximum.at(self.bounds[self.numbers[w]], np.array(ids) // BLOCK, weights)
+            np.maximum.at(self.bounds[self.numbers[w]], np.array(ids) // run, weights)
 
     def passages(self, words: list[bytes]) -> Iterator[list[bytes]]:
         """Passages that could reach the threshold with some segment."""
