@@ -31,12 +31,15 @@ def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Rows are told apart by a stored number, so repeated and null IDs are rows like any other;
     a row without an ID is kept only where its group has no ID at all.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicates(numbered, "_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = (groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id")
-            .agg(first.alias("first")).select("first._row"))
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered, row).select(row, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = (groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id")
+            .agg(first.alias("first")).select(F.col("first")[row].alias(row)))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +48,11 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their secrets masked; ``n_chars`` follows the new text."""
+    """All documents with their secrets masked; ``n_chars``, where there is one, follows the new text."""
     ranks = vocabulary("byte_bpe_50k.tiktoken")
     masked = rewrite_texts(docs, "text", lambda text: redact(text, ranks))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
