@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.frames import key_type, map_rows
 from cartlens.llm.suffix_array import repeated_starts
-from cartlens.operators.skew import HOT_SHARE, skew_aware_join
+from cartlens.operators.skew import HOT_SHARE, dealt_join
 from cartlens.session import materialize
 
 #: Bytes of slices in one suffix array, and distinct slices from which an anchor is spread out.
@@ -166,13 +166,14 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     anchors = materialize(cuts.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("print") == F.max("print")).alias("equal")).filter("n > 1"))
     # A passage in a third of all documents has an anchor in each; its rows must not meet in one task.
-    hot = materialize(anchors.filter(F.col("n") > max(1, int(HOT_SHARE * cuts.count()))).select("anchor"))
-    candidates = materialize(skew_aware_join(cuts, anchors.select("anchor", "equal"), ["anchor"], hot=hot))
+    crowded = F.col("n") > max(1, int(HOT_SHARE * cuts.count()))
+    hot = materialize(anchors.filter(crowded).select("anchor"))
+    candidates = materialize(dealt_join(cuts, anchors.select("anchor", "equal"), ["anchor"], hot))
     differing = candidates.filter("not equal")
     distinct = materialize(differing.groupBy("anchor", "print").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "from", "to")).alias("first")))
     many = distinct.groupBy("anchor").agg((F.count("*") > SPREAD_SLICES).alias("many"))
-    chosen = skew_aware_join(distinct, many, ["anchor"], hot=hot).select("anchor", "print", "many", "first.*")
+    chosen = dealt_join(distinct, many, ["anchor"], hot).select("anchor", "print", "many", "first.*")
     texts = materialize(chosen.join(docs, "id").select(
         "anchor", "print", "many", F.expr("substring(data, from + 1, to - from)").alias("text")))
     few = texts.filter("not many").select("anchor", "print", "text")
@@ -184,7 +185,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         "anchor", "print", F.lit(0).alias("from"), F.expr("first.to - first.from").alias("to"))
     parts = within.union(copied).select("anchor", "print", F.col("from").alias("a"), F.col("to").alias("b"))
     return candidates.filter("equal").select("id", "from", "to").union(
-        skew_aware_join(differing, parts, ["anchor", "print"]).select("id", F.expr("from + a"), F.expr("from + b"))).distinct()
+        dealt_join(differing, parts, ["anchor", "print"], distinct.filter(crowded)).select("id", F.expr("from + a"), F.expr("from + b"))).distinct()
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
