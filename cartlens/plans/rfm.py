@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cartlens import defaults
 from cartlens.functions import rules
 from cartlens.functions.columns import date_lit, net_amount, round_half_up, ts_ntz
+from cartlens.operators.cuts import ascending, bucket_scores
 from cartlens.operators.ranking import ntile_scores
 from cartlens.plans.features import KEY, purchases_before
 
@@ -137,14 +138,11 @@ def feature_preview(features: DataFrame, n: int = 10) -> DataFrame:
 
 
 def approx_rfm_scores(base: DataFrame, buckets: int = defaults.SCORE_BUCKETS) -> DataFrame:
-    """RFM scores from approximate rank boundaries, for populations too large to rank exactly.
+    """RFM scores from rank boundaries of a quantile sketch, for populations too large to sort.
 
-    A score can differ from the exact one only near a bucket boundary, and
-    then by one; base values stay exact.
+    Only customers near a boundary are ranked, which settles ties and the sketch's error.
     """
-    from cartlens.operators.approx import approx_scores
-    specs = [("recency_score", "recency_days", False, False),
-             ("frequency_score", "frequency_count", True, True),
-             ("monetary_score", "monetary_value", True, True)]
-    return approx_scores(base.select(*RFM_BASE_COLUMNS), KEY, specs, buckets).select(
-        *RFM_BASE_COLUMNS, *SCORE_COLUMNS)
+    orders = {"recency_score": ascending("recency_days"),
+              "frequency_score": ascending("frequency_count", descending=True, nulls_first=True),
+              "monetary_score": ascending("monetary_value", descending=True, nulls_first=True)}
+    return bucket_scores(base.select(*RFM_BASE_COLUMNS), KEY, orders, buckets)
