@@ -92,7 +92,7 @@ def customer_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean revenue, purchases and lifetime of the buying population."""
-    return fe.customer_feature_summary(customer_features_table(spark, data_dir))
+    return fe.customer_feature_summary(fe.customer_totals(RawTables(spark, data_dir).transactions(), defaults.AS_OF))
 
 
 # --- RFM ---------------------------------------------------------------------
@@ -276,30 +276,31 @@ def load_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- training data -----------------------------------------------------------
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer features at the default cut-off, cut from their lineage once for reuse."""
-    return tb.checkpointed(customer_features_table(spark, data_dir))
+def _revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer revenue at the default cut-off, stored once, since labels read it twice."""
+    return tb.checkpointed(fe.customer_revenue(RawTables(spark, data_dir).transactions(), defaults.AS_OF))
 
 
 def high_value_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value label from the interpolated revenue P75."""
-    return tr.high_value_label(_features(spark, data_dir))
+    return tr.high_value_label(_revenue(spark, data_dir))
 
 
 def customer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue tier from the interpolated P50, P75 and P90."""
-    return tr.customer_tier(_features(spark, data_dir))
+    return tr.customer_tier(_revenue(spark, data_dir))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and percentage per high-value class."""
-    return tr.label_distribution(tr.high_value_label(_features(spark, data_dir)))
+    return tr.label_distribution(tr.high_value_label(_revenue(spark, data_dir)))
 
 
 def _training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     matrix = st.feature_matrix(st.current_rows(raw.store_loads(), defaults.AS_OF))
-    return tr.training_dataset(matrix, _features(spark, data_dir), defaults.AS_OF)
+    features = fe.training_inputs(raw.transactions(), raw.demographics(), defaults.AS_OF)
+    return tr.training_dataset(matrix, tb.checkpointed(features), defaults.AS_OF)
 
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,7 +524,8 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_revenue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate revenue P50, P75 and P90 of buying customers."""
-    return tr.approx_revenue_percentiles(customer_features_table(spark, data_dir))
+    return tr.approx_revenue_percentiles(
+        fe.customer_revenue(RawTables(spark, data_dir).transactions(), defaults.AS_OF))
 
 
 # --- streaming ---------------------------------------------------------------

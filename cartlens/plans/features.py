@@ -49,6 +49,8 @@ PURCHASE_COLUMNS = ["transaction_id", "customer_id", "transaction_date", "produc
                     "product_name", "product_price", "quantity", "discount_percentage",
                     "payment_method", "device_type", "session_duration_minutes", "page_views",
                     "is_first_purchase", "referral_source"]
+#: The purchase columns that make up the net amount.
+VALUE_SOURCES = ["product_price", "quantity", "discount_percentage"]
 
 
 def purchases_before(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF,
@@ -173,7 +175,7 @@ def activity_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS
 
 def revenue_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
     """Sum, mean, max, min and sample deviation of net amounts per customer."""
-    return _group(transactions, as_of, REVENUE, ["product_price", "quantity", "discount_percentage"])
+    return _group(transactions, as_of, REVENUE, VALUE_SOURCES)
 
 
 def product_features(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
@@ -215,6 +217,27 @@ def demographic_features(transactions: DataFrame, demographics: DataFrame,
     return buyers.join(profile_features(demographics, as_of), KEY, "left")
 
 
+def customer_revenue(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
+    """Total revenue per customer, all that the revenue labels need."""
+    return _group(transactions, as_of, ["total_revenue"], VALUE_SOURCES)
+
+
+def customer_totals(transactions: DataFrame, as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
+    """Revenue, purchases and lifetime per customer, the inputs of the population summary."""
+    return _group(transactions, as_of, ["total_revenue", "total_transactions", "customer_lifetime_days"],
+                  ["transaction_date", *VALUE_SOURCES])
+
+
+def training_inputs(transactions: DataFrame, demographics: DataFrame,
+                    as_of: _dt.datetime = defaults.AS_OF) -> DataFrame:
+    """The purchase and profile features that a training dataset adds to the stored ones, and revenue for its labels."""
+    bought = _group(transactions, as_of, ["total_revenue", "active_months", "unique_categories_purchased",
+                                          "avg_session_duration", "discount_usage_rate"],
+                    ["transaction_date", *VALUE_SOURCES, "product_category", "session_duration_minutes"])
+    profiles = profile_features(demographics, as_of).select(KEY, "customer_age", "customer_location", "customer_segment")
+    return bought.join(profiles, KEY, "left")
+
+
 def customer_feature_summary(features: DataFrame) -> DataFrame:
     """One row: customers, and mean revenue, purchase count and lifetime."""
     return features.agg(

@@ -63,26 +63,25 @@ def revenue_cut_points(features: DataFrame) -> DataFrame:
     return exact_percentiles(features, "total_revenue", KEY, [0.5, 0.75, 0.9], ["p50", "p75", "p90"])
 
 
-def labels(features: DataFrame) -> DataFrame:
-    """High-value label and revenue tier of every customer in a feature table."""
+def labels(features: DataFrame, *kept: str) -> DataFrame:
+    """High-value label and revenue tier of every customer in a feature table, beside the ``kept`` columns."""
     cuts = revenue_cut_points(features).first()
     p50, p75, p90 = (F.lit(cuts[c]).cast("double") for c in ["p50", "p75", "p90"])
     revenue = F.col("total_revenue")
     label = F.when(revenue >= p75, 1).otherwise(0).cast("int")
     tier = (F.when(revenue >= p90, "Platinum").when(revenue >= p75, "Gold")
             .when(revenue >= p50, "Silver").otherwise(BOTTOM_TIER))
-    return features.select(KEY, "total_revenue", label.alias("is_high_value_customer"),
-                           tier.alias("customer_tier"))
+    return features.select(KEY, *kept, label.alias("is_high_value_customer"), tier.alias("customer_tier"))
 
 
 def high_value_label(features: DataFrame) -> DataFrame:
     """1 when revenue reaches the interpolated 75th percentile of all revenues, else 0."""
-    return labels(features).select(KEY, "total_revenue", "is_high_value_customer")
+    return labels(features, "total_revenue").select(KEY, "total_revenue", "is_high_value_customer")
 
 
 def customer_tier(features: DataFrame) -> DataFrame:
     """Platinum, Gold, Silver or Bronze by the revenue P90, P75 and P50."""
-    return labels(features).select(KEY, "total_revenue", "customer_tier")
+    return labels(features, "total_revenue").select(KEY, "total_revenue", "customer_tier")
 
 
 def label_distribution(label_rows: DataFrame) -> DataFrame:
@@ -101,9 +100,7 @@ def training_dataset(matrix: DataFrame, features: DataFrame,
 
     Label cut points span every customer of ``features``, not only the joined ones.
     """
-    labelled = labels(features).select(KEY, "is_high_value_customer", "customer_tier")
-    computed = features.select(KEY, *COMPUTED_FEATURES)
-    joined = matrix.join(computed, KEY, "inner").join(labelled, KEY, "inner")
+    joined = matrix.join(labels(features, *COMPUTED_FEATURES), KEY, "inner")
     return joined.select(KEY, *MATRIX_FEATURES, *COMPUTED_FEATURES, "is_high_value_customer",
                          "customer_tier", ts_ntz(as_of).alias("created_at"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartlens import defaults, jobs
-from cartlens.plans import rfm, store as st
+from cartlens.plans import features as fe, rfm, store as st
 from cartlens.sources import generate as gen
 from cartlens.sources.raw import RawTables
 from tests.helpers import data_dir
@@ -121,3 +121,15 @@ def test_feature_groups_read_only_their_columns(spark, data_root):
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert scans and all({c.split("#")[0] for c in scan.split(",")} == {"transaction_id", "customer_id", "transaction_date"}
                          for scan in scans)
+
+
+def test_label_inputs_leave_unused_columns_unread(spark, data_root):
+    raw = RawTables(spark, f"{data_root}/sf0.001")
+    value = {"transaction_id", "customer_id", "transaction_date", "product_price", "quantity", "discount_percentage"}
+    inputs = [(fe.customer_revenue(raw.transactions()), value), (fe.customer_totals(raw.transactions()), value),
+              (fe.training_inputs(raw.transactions(), raw.demographics()),
+               value | {"product_category", "session_duration_minutes"})]
+    for df, columns in inputs:
+        scans = [{c.split("#")[0] for c in scan.split(",")}
+                 for scan in re.findall(r"FileScan parquet \[([^\]]*)\]", _plan(df))]
+        assert [s for s in scans if "transaction_id" in s] == [columns]
