@@ -43,6 +43,8 @@ STEPS = 33
 FREQUENT = 300_000
 #: Distinct words counted by a task before it hands them on, and words per table-building task.
 COUNTED, TABLE_WORDS = 300_000, 1_000_000
+#: Distinct words from which one run of the mixer learns its weights.
+RUN_WORDS = 100_000
 #: Words turned into bits at a time.
 _AT_ONCE = 4_000
 
@@ -121,14 +123,14 @@ def context_tables(words: DataFrame) -> np.ndarray:
     part = 1 << 15
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(ORDERS), 2 << TABLE_BITS), np.float32)
+        seen = np.zeros((len(ORDERS), 2 << TABLE_BITS))
         waiting: tuple[list, list] = ([], [])
 
         def add() -> None:
             entries, bit, _, owner = _bits(waiting[0])
             weight = np.array(waiting[1], np.float64)[owner]
             for i, entry in enumerate(entries):
-                seen[i] += np.bincount(2 * entry + bit, weight, 2 << TABLE_BITS).astype(np.float32)
+                seen[i] += np.bincount(2 * entry + bit, weight, 2 << TABLE_BITS)
             for column in waiting:
                 column.clear()
 
@@ -146,7 +148,7 @@ def context_tables(words: DataFrame) -> np.ndarray:
             names=["part", "counts"])
 
     def vote(frame):
-        total = sum(np.frombuffer(c, np.float32).astype(np.float64) for c in frame["counts"]).reshape(-1, 2)
+        total = sum(np.frombuffer(c) for c in frame["counts"]).reshape(-1, 2)
         return frame.head(1).assign(counts=[votes_of(total).tobytes()])
 
     learned = words.filter("learn > 0")
@@ -181,7 +183,7 @@ class Mixer:
     def learn(self, words: list[bytes], counts: list[int], rate: float) -> None:
         """One online step for each gate against the errors made on these words."""
         inputs, mixed, bit, gate, owner = self._mixed(words)
-        weight = np.minimum(np.array(counts, np.float64), 1e3)[owner]
+        weight = np.array(counts, np.float64)[owner]
         wrong = (bit - 1 / (1 + np.exp(-mixed))) * weight
         total = np.bincount(gate, weight, GATES) + 1e-9
         for i in range(len(ORDERS)):
@@ -204,10 +206,14 @@ class Mixer:
 
 
 def fit_mixer(words: DataFrame, tables: np.ndarray) -> Mixer:
-    """Learn weights in every task and average them by words seen, then fill the correcting table."""
+    """Learn weights in runs over the tuning words, average them by words seen, then fill the correcting table.
+
+    Words are dealt to runs and ordered by their hashes, so the weights do not depend on how the texts are stored.
+    """
     mixer = Mixer(tables)
     shared = words.sparkSession.sparkContext.broadcast(mixer)
     tuning = words.filter("tune > 0")
+    runs = tuning.repartition(1 + tuning.count() // RUN_WORDS, "word").sortWithinPartitions(F.xxhash64("word"), "word")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen, rounds = Mixer(shared.value.tables), 0, 0
@@ -220,7 +226,7 @@ def fit_mixer(words: DataFrame, tables: np.ndarray) -> Mixer:
                                          names=["seen", "weights"])
 
     found = [(r["seen"], np.frombuffer(r["weights"], np.float32))
-             for r in tuning.mapInArrow(learn, "seen long, weights binary").collect() if r["seen"]]
+             for r in runs.mapInArrow(learn, "seen long, weights binary").collect() if r["seen"]]
     if found:
         mixer.weights = (sum(n * w for n, w in found) / sum(n for n, _ in found)).reshape(GATES, -1).astype(np.float32)
     weighted = words.sparkSession.sparkContext.broadcast(mixer)

@@ -13,20 +13,18 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 END = b"\n"
 
-#: Entries of the table, and of the pieces in which tasks hand it on, as powers of two.
-FOLLOWER_BITS, PIECE_BITS = 22, 12
+#: Entries of the table, and of the pieces in which it is counted, as powers of two.
+FOLLOWER_BITS, PIECE_BITS = 22, 10
 #: Levels of how often a pair was followed by its word, and steps of a word's price, four to a digit.
 LEVELS, PRICES = 8, 48
-#: Words that a task gathers before it adds them to its table, and partial tables merged at a time.
-_AT_ONCE, _MERGED = 1_000_000, 1_000
+#: Words that a task gathers before it hands on their counts.
+_AT_ONCE = 4_000_000
 
-_PIECES = "task long, part int, slots binary, words binary, counts binary"
+_PIECES = "part int, slots binary, words binary, counts binary"
 _TYPES = {"slots": np.uint16, "words": np.uint32, "counts": np.uint32}
 
 
@@ -55,17 +53,22 @@ def strongest(slots: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's own table, as pieces that hold its used entries."""
-    follower, votes = np.zeros(1 << FOLLOWER_BITS, np.uint32), np.zeros(1 << FOLLOWER_BITS, np.int64)
+    """How often each word followed in each entry, in pieces of the table, every ``_AT_ONCE`` words."""
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add() -> None:
+    def pieces() -> Iterator[pa.RecordBatch]:
         slots, words = map(np.concatenate, zip(*waiting, strict=True))
         waiting.clear()
-        slots, words, counts = strongest(slots, words, np.ones(len(slots)))
-        left = votes[slots] + np.where(follower[slots] == words, counts, -counts)
-        follower[slots] = np.where(left < 0, words, follower[slots])
-        votes[slots] = abs(left)
+        pairs, counts = np.unique(slots.astype(np.uint64) << np.uint64(32) | words, return_counts=True)
+        slots = pairs >> np.uint64(32)
+        parts, starts = np.unique(slots >> np.uint64(PIECE_BITS), return_index=True)
+        values = [v.astype(t) for v, t in zip(
+            (slots & np.uint64((1 << PIECE_BITS) - 1), pairs & np.uint64(0xFFFFFFFF), counts), _TYPES.values(), strict=True)]
+        ends = np.append(starts[1:], len(pairs))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(parts.astype(np.int32))] + [
+                pa.array([v[i:j].tobytes() for i, j in zip(starts, ends, strict=True)], pa.binary()) for v in values],
+            names=["part", *_TYPES])
 
     size = 0
     for batch in batches:
@@ -73,26 +76,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting.append(context_slots(tokens(text.as_py())))
             size += len(waiting[-1][0])
             if size >= _AT_ONCE:
-                add()
+                yield from pieces()
                 size = 0
     if waiting:
-        add()
-    task = TaskContext.get().partitionId()
-    for part in range(1 << (FOLLOWER_BITS - PIECE_BITS)):
-        start = part << PIECE_BITS
-        used = np.flatnonzero(votes[start:start + (1 << PIECE_BITS)])
-        if len(used):
-            values = used, follower[start + used], np.minimum(votes[start + used], 2**31)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([task], pa.int64()), pa.array([part], pa.int32())]
-                + [pa.array([v.astype(t).tobytes()], pa.binary()) for v, t in zip(values, _TYPES.values(), strict=True)],
-                names=["task", "part", *_TYPES])
+        yield from pieces()
 
 
 def _merge(frame):
     columns = [np.concatenate([np.frombuffer(v, t) for v in frame[c]]) for c, t in _TYPES.items()]
     merged = zip(_TYPES.items(), strongest(*columns), strict=True)
-    return frame.head(1).assign(**{c: [v.astype(t).tobytes()] for (c, t), v in merged})
+    return frame.head(1).assign(**{c: [np.minimum(v, np.iinfo(t).max).astype(t).tobytes()] for (c, t), v in merged})
 
 
 class Followers:
@@ -110,10 +103,13 @@ class Followers:
 
 
 def learn_followers(texts: DataFrame) -> Followers:
-    """Build the table from every ``text``; partial tables are merged in two steps, so no group grows large."""
-    pieces = texts.select("text").mapInArrow(_count, _PIECES)
-    merged = (pieces.groupBy("part", F.expr(f"task div {_MERGED}")).applyInPandas(lambda _, f: _merge(f), _PIECES)
-              .groupBy("part").applyInPandas(_merge, _PIECES))
+    """Build the table from every ``text``.
+
+    An entry's word is chosen once all its counts have met, so the table does not
+    depend on how the texts are stored. Counts are summed per task first, which
+    keeps the rows of a frequent pair few.
+    """
+    merged = texts.select("text").mapInArrow(_count, _PIECES).groupBy("part").applyInPandas(_merge, _PIECES)
     words, levels = np.zeros(1 << FOLLOWER_BITS, np.uint32), np.zeros(1 << FOLLOWER_BITS, np.int8)
     for row in merged.toLocalIterator():
         slots, found, counts = (np.frombuffer(row[c], t) for c, t in _TYPES.items())

@@ -189,6 +189,16 @@ def test_language_model_knows_phrases(spark):
     assert found[98].score > 0.3 * found[99].score
 
 
+def test_scores_do_not_depend_on_how_rows_are_stored(spark):
+    draw = np.random.default_rng(6)
+    rows = [*ODD, *((i, " ".join(f"w{n}" for n in draw.zipf(1.3, 80) % 900)) for i in range(10, 90))]
+    role = F.when(F.col("doc_id") % 10 == 0, "held out").when(F.col("doc_id") % 10 == 1, "tune").otherwise("learn")
+    layouts = [frame(spark, rows).coalesce(1), frame(spark, rows[::-1]).repartition(7)]
+    one, other = (sorted((r.doc_id, r.score) for r in score_texts(docs, role).collect()) for docs in layouts)
+    assert [k for k, _ in one] == [k for k, _ in other]
+    assert [s for _, s in one] == pytest.approx([s for _, s in other], rel=1e-9)
+
+
 def test_followers_are_the_most_frequent_words():
     slots, words, counts = strongest(np.array([3, 3, 3, 7], np.uint32), np.array([5, 9, 5, 1], np.uint32),
                                      np.array([2, 3, 2, 1]))
