@@ -74,5 +74,13 @@ def test_cluster_sessions_need_a_shared_warehouse(spark, monkeypatch):
     assert session.warehouse_dir(spark)
     monkeypatch.chdir(os.path.dirname(session.warehouse_dir(spark).removeprefix("file:")))
     monkeypatch.setattr(session.os.path, "abspath", lambda _: session.os.getcwd() + "/warehouse")
+    named = os.path.dirname(session.checkpoint_dir(spark))
+    assert named.endswith("/checkpoints")
+    assert session.warehouse_dir(spark) == f"{named}/cartlens-warehouse"
+    stored = jobs.clustered_store_write(spark, data_dir(WHERE))
+    assert all(f.startswith(f"file://{named.removeprefix('file:')}/") for f in stored.inputFiles())
+    known = spark.conf.get
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda key, *default: None if key == "spark.checkpoint.dir" else known(key, *default))
     with pytest.raises(RuntimeError):
         session.warehouse_dir(spark)
