@@ -45,27 +45,39 @@ def totals_before(purchases: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def purchase_history_features(transactions: DataFrame) -> DataFrame:
-    """Every purchase with what was known of its customer just before it, in the last 30 days and overall."""
+    """Every purchase with what was known of its customer just before it, in the last 30 days and overall.
+
+    Each purchase becomes three rows: one that asks for the totals so far, one that adds the purchase
+    to them, and one that adds it to the old ones 30 days later. So one sorted pass answers everything.
+    """
     purchases = materialize(transactions.select(
         "transaction_id", KEY, "transaction_date", "product_category", net_amount().alias("net")).distinct())
-    asked = purchases.select(KEY, "transaction_id", F.inline(F.array(
-        F.struct(F.col("transaction_date").alias("moment"), F.lit(True).alias("now")),
-        F.struct((F.col("transaction_date") - _days(30)).alias("moment"), F.lit(False).alias("now")))))
-    answers = totals_before(purchases, asked).groupBy("transaction_id").agg(*[
-        F.max(F.when(F.col("now") == now, F.col(c))).alias(prefix + c)
-        for now, prefix in ((True, ""), (False, "old_")) for c in ("purchases", "amounts", "revenue", "latest")])
     first = purchases.filter("product_category is not null").groupBy(KEY, "product_category").agg(
         F.min("transaction_date").alias("first_date"))
-    known = skew_aware_join(purchases, first, [KEY, "product_category"], "left").join(answers, "transaction_id")
-    revenue, old = (F.coalesce(c, F.lit(0)) for c in ("revenue", "old_revenue"))
+    known = skew_aware_join(purchases, first, [KEY, "product_category"], "left")
+    date = F.col("transaction_date")
+    asks, adds, ages = 0, 1, 2
+
+    def event(moment: Column, kind: int) -> Column:
+        own = [F.when(F.lit(kind == asks), c).alias(name) for name, c in (
+            ("transaction_id", F.col("transaction_id")), ("is_new_category", F.col("first_date") >= date))]
+        return F.struct(moment.alias("moment"), F.lit(kind).alias("kind"), F.col("net").cast("decimal(38,6)").alias("net"), *own)
+
+    def only(kind: int, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+    events = known.select(KEY, F.inline(F.array(event(date, asks), event(date, adds), event(date + _days(30), ages))))
+    one, net = F.lit(1).cast("long"), F.col("net")
+    told = running_totals(events, [KEY], ["moment", "kind"], maxima={"latest": only(adds, F.col("moment"))}, sums={
+        "purchases": only(adds, one), "amounts": only(adds, F.when(net.isNotNull(), one)), "revenue": only(adds, net),
+        "old_purchases": only(ages, one), "old_revenue": only(ages, net)})
+    count, old_count, revenue, old = (F.coalesce(c, F.lit(0)) for c in ("purchases", "old_purchases", "revenue", "old_revenue"))
     mean = F.col("revenue").cast("double") / F.when(F.col("amounts") > 0, F.col("amounts"))
-    return known.select(
-        "transaction_id", KEY, "transaction_date", F.col("net").cast("double").alias("net_amount"),
-        F.col("purchases").alias("earlier_purchases"), revenue.cast("double").alias("earlier_revenue"),
-        (F.col("purchases") - F.col("old_purchases")).alias("purchases_30d"), (revenue - old).cast("double").alias("revenue_30d"),
-        calendar_days("latest", "transaction_date").alias("days_since_previous"),
-        F.try_divide(F.col("net").cast("double"), F.when(mean != 0, mean)).alias("amount_ratio"),
-        (F.col("first_date") >= F.col("transaction_date")).alias("is_new_category"))
+    return told.filter((F.col("kind") == asks) & F.col("transaction_id").isNotNull()).select(
+        "transaction_id", KEY, F.col("moment").alias("transaction_date"), net.cast("double").alias("net_amount"),
+        count.alias("earlier_purchases"), revenue.cast("double").alias("earlier_revenue"),
+        (count - old_count).alias("purchases_30d"), (revenue - old).cast("double").alias("revenue_30d"),
+        calendar_days("latest", "moment").alias("days_since_previous"),
+        F.try_divide(net.cast("double"), F.when(mean != 0, mean)).alias("amount_ratio"), "is_new_category")
 
 
 def historical_training_set(requests: DataFrame, store_rows: DataFrame, transactions: DataFrame,

@@ -14,7 +14,7 @@ from cartlens import jobs
 from cartlens.operators import skew
 from cartlens.operators.cuts import ascending, bucket_scores
 from cartlens.operators.running import running_totals
-from cartlens.plans import history, monitoring, segmentation
+from cartlens.plans import history, monitoring, outcomes, segmentation
 from cartlens.plans import store as st
 from cartlens.sources.raw import RawTables
 from cartlens.sources.tables import read_table, upsert_table
@@ -177,3 +177,19 @@ def test_segments_are_tight_and_independent_of_layout(spark):
     same = spark.createDataFrame(rows[:1] * 3 + rows[1:2], schema)
     assert sorted(r.segment for r in segmentation.segment_customers(same)[0].collect()) == [1, 1, 1, 2]
     assert segmentation.segment_customers(base.limit(0))[0].count() == 0
+
+
+def test_purchase_history_answers_in_one_sorted_pass(spark):
+    day = "timestamp_ntz'2024-03-31 12:00:00'"
+    # Made-up purchases: two at one moment, one exactly 30 days earlier, one a second before that, one without amount.
+    rows = spark.sql(f"""select id as transaction_id, 'C1' as customer_id, {day} - make_dt_interval(days, 0, 0, secs) as transaction_date,
+        category as product_category, cast(price as decimal(10,2)) as product_price, 1 as quantity, cast(0 as decimal(5,2)) as discount_percentage
+        from values ('a', 30, 1, 'x', 8), ('b', 30, 0, 'x', 4), ('c', 5, 0, 'y', null), ('d', 0, 0, 'x', 3), ('e', 0, 0, 'z', 6)
+        as t(id, days, secs, category, price)""")
+    history = outcomes.purchase_history_features(rows)
+    found = {r["transaction_id"]: tuple(r)[3:] for r in history.collect()}
+    assert found == {"a": (8.0, 0, 0.0, 0, 0.0, None, None, True), "b": (4.0, 1, 8.0, 1, 8.0, 0, 0.5, False),
+                     "c": (None, 2, 12.0, 2, 12.0, 25, None, True), "d": (3.0, 3, 12.0, 2, 4.0, 5, 0.5, False),
+                     "e": (6.0, 3, 12.0, 2, 4.0, 5, 1.0, True)}
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(transaction_id" not in plan  # no purchase is brought together with its answers again
