@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.frames import key_type, keyed_texts, map_rows
+from cartlens.llm.frames import key_type, keyed_texts, map_rows, worker_table
 
 #: Labelled documents drawn per language, and characters of them that are learned.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 64, 60_000
@@ -83,10 +82,10 @@ def phrases(text: str, start: dict) -> int:
     return count
 
 
-@lru_cache(maxsize=1)
 def _automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, dict, float]]:
     """Per language its automaton and the cost of a phrase, which names a place in the sample."""
-    return [(lang, suffix_automaton(text), math.log2(len(text) + 2)) for lang, text in samples]
+    return worker_table(("languages", samples), lambda: [
+        (lang, suffix_automaton(text), math.log2(len(text) + 2)) for lang, text in samples])
 
 
 def identify(text: str, samples: tuple[tuple[str, str], ...]) -> tuple[str, float, float]:

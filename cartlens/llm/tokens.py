@@ -13,8 +13,10 @@ import os
 import re
 import struct
 
-#: Chunks a worker remembers; the memory is emptied when full.
-REMEMBERED = 1_500_000
+from cartlens.llm.frames import worker_table
+
+#: Chunks that each of a worker's two dictionaries remembers at most.
+REMEMBERED = 300_000
 
 _CHUNK = re.compile(r"\s*\S+|\s+")
 #: White space other than single spaces and line breaks between words.
@@ -33,6 +35,12 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _forget(known: dict[str, bytes]) -> None:
+    """Drop the newer half: common words turn up early, and what came late is mostly rare."""
+    for chunk in list(known)[len(known) // 2:]:
+        del known[chunk]
+
+
 class Encoder:
     """Token IDs of texts, as little-endian unsigned 32-bit integers in ``bytes``."""
 
@@ -61,7 +69,7 @@ class Encoder:
 
     def _learn(self, chunk: str, space: str, known: dict[str, bytes]) -> bytes:
         if len(known) >= REMEMBERED:
-            known.clear()
+            _forget(known)
         match = _WORD.fullmatch(chunk)
         if match:
             word, marks = match.groups()
@@ -92,15 +100,10 @@ class Encoder:
         return b"".join(out[:-1])
 
 
-_encoders: dict[str, Encoder] = {}
-
-
 def encoder(path: str) -> Encoder:
-    """The worker's encoder for a vocabulary file, loaded once per process."""
-    if path not in _encoders:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    """The worker's encoder for a vocabulary file, kept until it needs another large table."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return worker_table(("encoder", path), lambda: Encoder(path))
 
 
 def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
