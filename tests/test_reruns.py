@@ -84,3 +84,15 @@ def test_cluster_sessions_need_a_shared_warehouse(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, *default: None if key == "spark.checkpoint.dir" else known(key, *default))
     with pytest.raises(RuntimeError):
         session.warehouse_dir(spark)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.backfill_feature_history,
+])
+def test_cluster_jobs_run_without_a_named_warehouse(spark, monkeypatch, tmp_path, job):
+    unnamed, known = f"file:{tmp_path}/spark-warehouse", spark.conf.get
+    monkeypatch.chdir(tmp_path)
+    monkeypatch.setattr(session, "_is_local", lambda _: False)
+    monkeypatch.setattr(spark.conf, "get", lambda key, *default: unnamed if key == "spark.sql.warehouse.dir" else known(key, *default))
+    assert job(spark, data_dir(WHERE)).count() > 0
+    assert not os.listdir(tmp_path)
