@@ -90,6 +90,7 @@ def test_cluster_sessions_need_a_shared_warehouse(spark, monkeypatch):
     jobs.backfill_feature_history,
     jobs.append_with_defaults,
     jobs.build_training_sets,
+    jobs.clean_purchases,
 ])
 def test_cluster_jobs_run_without_a_named_warehouse(spark, monkeypatch, tmp_path, job):
     unnamed, known = f"file:{tmp_path}/spark-warehouse", spark.conf.get
