@@ -94,6 +94,7 @@ def test_cluster_sessions_need_a_shared_warehouse(spark, monkeypatch):
     jobs.clustered_store_write,
     jobs.correct_late_loads,
     jobs.customer_features,
+    jobs.end_to_end_run,
 ])
 def test_cluster_jobs_run_without_a_named_warehouse(spark, monkeypatch, tmp_path, job):
     unnamed, known = f"file:{tmp_path}/spark-warehouse", spark.conf.get
