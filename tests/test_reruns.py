@@ -101,6 +101,7 @@ def test_cluster_sessions_need_a_shared_warehouse(spark, monkeypatch):
     jobs.load_aggregation_features,
     jobs.feature_quality,
     jobs.historical_training_set,
+    jobs.load_rfm_features,
 ])
 def test_cluster_jobs_run_without_a_named_warehouse(spark, monkeypatch, tmp_path, job):
     unnamed, known = f"file:{tmp_path}/spark-warehouse", spark.conf.get
