@@ -104,6 +104,7 @@ def test_cluster_sessions_need_a_shared_warehouse(spark, monkeypatch):
     jobs.load_rfm_features,
     jobs.hash_split,
     jobs.populate_feature_store,
+    jobs.predict_customer_value,
 ])
 def test_cluster_jobs_run_without_a_named_warehouse(spark, monkeypatch, tmp_path, job):
     unnamed, known = f"file:{tmp_path}/spark-warehouse", spark.conf.get
