@@ -108,6 +108,7 @@ def test_cluster_sessions_need_a_shared_warehouse(spark, monkeypatch):
     jobs.log_feature_access,
     jobs.prepare_raw_data,
     jobs.refresh_feature_registry,
+    jobs.rfm_features,
 ])
 def test_cluster_jobs_run_without_a_named_warehouse(spark, monkeypatch, tmp_path, job):
     unnamed, known = f"file:{tmp_path}/spark-warehouse", spark.conf.get
