@@ -109,6 +109,7 @@ def test_cluster_sessions_need_a_shared_warehouse(spark, monkeypatch):
     jobs.prepare_raw_data,
     jobs.refresh_feature_registry,
     jobs.rfm_features,
+    jobs.rule_predictions,
 ])
 def test_cluster_jobs_run_without_a_named_warehouse(spark, monkeypatch, tmp_path, job):
     unnamed, known = f"file:{tmp_path}/spark-warehouse", spark.conf.get
